@@ -9,7 +9,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from climaspark.plans import climate_reports as reports
+from climaspark.plans import data_quality as quality
+from climaspark.plans import late_readings as late
+from climaspark.sources import late_lines
+from climaspark.sources.delimited import PRECIPITATION_FIELDS, scan_csv_inferred
+from climaspark.sources.readings import (
+    MalformedReadingError,
+    find_malformed_reading,
+    parse_precipitation,
+    parse_stations,
+    parse_temperature,
+)
+from climaspark.sources.sinks import new_output_dir, write_table
 from climaspark.sources.tables import read_table
 
 
@@ -162,3 +176,117 @@ def readings_with_station(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.readings_with_station(
         read_table(spark, tables_dir, "temperature_obs"), read_table(spark, tables_dir, "station_registry")
     )
+
+
+# --- Typed ingest -------------------------------------------------------------------------
+
+
+def ingest_temperature_obs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Types every temperature row (malformed dates and times become null) and writes it."""
+    typed = parse_temperature(read_table(spark, tables_dir, "temperature_obs"))
+    return write_table(typed, new_output_dir(spark, "temperature_readings"))
+
+
+def failfast_temperature_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strict ingest: fails, writing nothing, at any malformed date, time or missing temperature.
+
+    The check reads only the three checked columns and stops at the first bad row; the
+    write plan carries the same check, so rows changed in between still fail the job.
+    """
+    raw = read_table(spark, tables_dir, "temperature_obs")
+    bad = find_malformed_reading(raw, "temperature")
+    if bad is not None:
+        raise MalformedReadingError(
+            f"malformed temperature reading: station {bad['station_id']}, "
+            f"date {bad['obs_date']!r}, time {bad['obs_time']!r}, value {bad['temperature']!r}"
+        )
+    typed = parse_temperature(raw, mode="FAILFAST")
+    return write_table(typed, new_output_dir(spark, "temperature_readings_strict"))
+
+
+def ingest_precipitation_obs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drops header lines, types every precipitation row and writes it."""
+    typed = parse_precipitation(read_table(spark, tables_dir, "precipitation_obs"))
+    return write_table(typed, new_output_dir(spark, "precipitation_readings"))
+
+
+def load_station_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Types the registry's service periods, checks unique station ids and writes it."""
+    registry = read_table(spark, tables_dir, "station_registry")
+    quality.check_unique_stations(registry)
+    return write_table(parse_stations(registry), new_output_dir(spark, "station_registry"))
+
+
+# --- Data quality -------------------------------------------------------------------------
+
+
+def dedupe_temperature_obs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    deduped = quality.dedupe_readings(read_table(spark, tables_dir, "temperature_obs"))
+    return write_table(deduped, new_output_dir(spark, "temperature_readings_deduplicated"))
+
+
+def conflicting_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.conflicting_readings(read_table(spark, tables_dir, "temperature_obs"))
+
+
+def reading_validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.reading_validation_summary(
+        read_table(spark, tables_dir, "temperature_obs"), read_table(spark, tables_dir, "precipitation_obs")
+    )
+
+
+def unknown_station_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.unknown_station_readings(
+        read_table(spark, tables_dir, "temperature_obs"),
+        read_table(spark, tables_dir, "precipitation_obs"),
+        read_table(spark, tables_dir, "station_registry"),
+    )
+
+
+def station_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.station_coverage(
+        read_table(spark, tables_dir, "station_registry"), read_table(spark, tables_dir, "temperature_obs")
+    )
+
+
+def county_list_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.county_list_anomalies(_county(spark, tables_dir), read_table(spark, tables_dir, "station_registry"))
+
+
+# --- Late deliveries ----------------------------------------------------------------------
+
+
+def _classified_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classifies the late lines once and writes them split by status (one pass).
+
+    Accepted readings and the quarantine are then partitions of one written table.
+    """
+    classified = late_lines.classify_lines(read_table(spark, tables_dir, "reading_lines"))
+    return write_table(classified, new_output_dir(spark, "late_lines"), partition_by=["status"])
+
+
+def parse_reading_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted late readings, from a written table that also holds the quarantine."""
+    return late_lines.accepted_lines(_classified_lines(spark, tables_dir))
+
+
+def rejected_reading_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return late_lines.rejected_lines(late_lines.classify_lines(read_table(spark, tables_dir, "reading_lines")))
+
+
+def late_lines_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return late_lines.lines_by_file(late_lines.classify_lines(read_table(spark, tables_dir, "reading_lines")))
+
+
+def append_late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return late.append_late_readings(
+        read_table(spark, tables_dir, "temperature_obs"), read_table(spark, tables_dir, "reading_lines")
+    )
+
+
+def merge_late_temperature_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upserts the late lines into the readings and writes the merged table."""
+    merged = late.merge_late_readings(
+        read_table(spark, tables_dir, "temperature_obs"), read_table(spark, tables_dir, "reading_lines")
+    )
+    return write_table(merged, new_output_dir(spark, "temperature_readings_merged"))
