@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from climaspark.plans import climate_reports as reports
 from climaspark.plans import data_quality as quality
+from climaspark.plans import forecast
 from climaspark.plans import late_readings as late
 from climaspark.sources import late_lines
 from climaspark.sources.delimited import PRECIPITATION_FIELDS, scan_csv_inferred
@@ -290,3 +291,55 @@ def merge_late_temperature_lines(spark: SparkSession, tables_dir: str) -> DataFr
         read_table(spark, tables_dir, "temperature_obs"), read_table(spark, tables_dir, "reading_lines")
     )
     return write_table(merged, new_output_dir(spark, "temperature_readings_merged"))
+
+
+# --- Kernel forecast ----------------------------------------------------------------------
+
+
+def _history(spark: SparkSession, tables_dir: str, before=None) -> DataFrame:
+    return forecast.forecast_history(
+        read_table(spark, tables_dir, "temperature_obs"), read_table(spark, tables_dir, "station_registry"), before
+    )
+
+
+def station_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.station_distance(read_table(spark, tables_dir, "station_registry"))
+
+
+def date_kernel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.date_kernel(read_table(spark, tables_dir, "temperature_obs"))
+
+
+def time_kernel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.time_kernel(read_table(spark, tables_dir, "temperature_obs"))
+
+
+def kernel_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.kernel_weights(_history(spark, tables_dir), read_table(spark, tables_dir, "forecast_requests"))
+
+
+def forecast_kernel_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.forecast_kernel_sum(_history(spark, tables_dir), read_table(spark, tables_dir, "forecast_requests"))
+
+
+def forecast_kernel_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.forecast_kernel_product(
+        _history(spark, tables_dir), read_table(spark, tables_dir, "forecast_requests")
+    )
+
+
+def forecast_day_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.forecast_day_profile(_history(spark, tables_dir), read_table(spark, tables_dir, "forecast_requests"))
+
+
+def forecast_station_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    day = forecast.DEFAULT_DATE
+    return forecast.forecast_station_map(
+        _history(spark, tables_dir, before=day), read_table(spark, tables_dir, "station_registry"), day
+    )
+
+
+def nearest_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.nearest_stations(
+        read_table(spark, tables_dir, "forecast_requests"), read_table(spark, tables_dir, "station_registry")
+    )

@@ -34,29 +34,41 @@ def oracle_rows(tables_dir: str, name: str) -> tuple[list[str], list[tuple]]:
     return duckdb_rows(tables_dir, load_sql(name))
 
 
-def _norm(v, digits):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits)
-    return v
-
-
-def normalise(rows, digits: int = 9):
-    return [tuple(_norm(v, digits) for v in r) for r in rows]
-
-
-def _key(r):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in r)
-
-
-def assert_same_rows(spark_df, tables_dir: str, name: str, ordered: bool = False, digits: int = 9):
-    cols, expected = oracle_rows(tables_dir, name)
+def is_ordered(sql: str) -> bool:
+    """True when the statement's last clause is a top-level ORDER BY."""
+    lines = [ln.strip() for ln in sql.strip().splitlines() if ln.strip()]
+    return bool(lines) and lines[-1].upper().startswith("ORDER BY")
+
+
+def _sort_key(r, digits):
+    out = []
+    for v in r:
+        if isinstance(v, float):
+            v = "nan" if math.isnan(v) else round(v, digits)
+        out.append((v is None, str(type(v)), v if v is not None else 0))
+    return tuple(out)
+
+
+def _same(a, b, rel):
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+    return a == b
+
+
+def assert_same_rows(spark_df, tables_dir: str, name: str, ordered: bool | None = None, rel: float = 1e-9):
+    """Compares a Spark result with the query's DuckDB statement: columns, rows and, for
+    sorted statements, order. Floats agree within a relative tolerance ``rel``."""
+    sql = load_sql(name)
+    cols, expected = duckdb_rows(tables_dir, sql)
     assert spark_df.columns == cols, (spark_df.columns, cols)
     got = [tuple(r) for r in spark_df.collect()]
-    got_n, exp_n = normalise(got, digits), normalise(expected, digits)
+    if ordered is None:
+        ordered = is_ordered(sql)
     if not ordered:
-        got_n, exp_n = sorted(got_n, key=_key), sorted(exp_n, key=_key)
-    assert len(got_n) == len(exp_n), (len(got_n), len(exp_n))
-    for i, (g, e) in enumerate(zip(got_n, exp_n)):
-        assert g == e, (i, g, e)
+        got = sorted(got, key=lambda r: _sort_key(r, 6))
+        expected = sorted(expected, key=lambda r: _sort_key(r, 6))
+    assert len(got) == len(expected), (len(got), len(expected))
+    for i, (g, e) in enumerate(zip(got, expected)):
+        assert len(g) == len(e) and all(_same(a, b, rel) for a, b in zip(g, e)), (i, g, e)
