@@ -26,7 +26,9 @@ def _col(c: Column | str) -> Column:
 def valid_date(c: Column | str) -> Column:
     """DATE named by text that is exactly ``yyyy-MM-dd`` and a real calendar day, else null."""
     c = _col(c)
-    return F.when(c.rlike(DATE_LAYOUT), F.try_to_date(c, "yyyy-MM-dd"))
+    # The layout check makes the plain cast exact; the cast itself rejects impossible
+    # days such as 2001-02-30 and is far cheaper than a pattern-based parser.
+    return F.when(c.rlike(DATE_LAYOUT), c.try_cast("date"))
 
 
 def is_valid_date(c: Column | str) -> Column:
@@ -61,7 +63,7 @@ def valid_timestamp_ntz(c: Column | str) -> Column:
     saving gaps cannot move a value.
     """
     c = _col(c)
-    day = F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd")
+    day = F.substring(c, 1, 10).try_cast("date")
     return F.when(
         c.rlike(TIMESTAMP_LAYOUT) & day.isNotNull(),
         F.make_timestamp_ntz(
