@@ -9,14 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import functions as F
-
 from climaspark.plans import climate_reports as reports
+from climaspark.plans import batches
 from climaspark.plans import data_quality as quality
 from climaspark.plans import forecast
 from climaspark.plans import late_readings as late
 from climaspark.sources import late_lines
-from climaspark.sources.delimited import PRECIPITATION_FIELDS, scan_csv_inferred
 from climaspark.sources.readings import (
     MalformedReadingError,
     find_malformed_reading,
@@ -343,3 +341,42 @@ def nearest_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.nearest_stations(
         read_table(spark, tables_dir, "forecast_requests"), read_table(spark, tables_dir, "station_registry")
     )
+
+
+# --- Report batches -----------------------------------------------------------------------
+
+
+def _batch_inputs(spark: SparkSession, tables_dir: str):
+    return (
+        read_table(spark, tables_dir, "temperature_obs"),
+        read_table(spark, tables_dir, "precipitation_obs"),
+        _county(spark, tables_dir),
+    )
+
+
+def dataframe_report_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seven coded reports from one shared temperature read, each written as one file."""
+    return batches.dataframe_report_batch(
+        spark, *_batch_inputs(spark, tables_dir), new_output_dir(spark, "dataframe_report_batch")
+    )
+
+
+def classic_report_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five reports in their coded readings, each written as one file."""
+    return batches.classic_report_batch(
+        spark, *_batch_inputs(spark, tables_dir), new_output_dir(spark, "classic_report_batch")
+    )
+
+
+def stated_report_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five climate questions as stated, each written as one file."""
+    return batches.stated_report_batch(
+        spark, *_batch_inputs(spark, tables_dir), new_output_dir(spark, "stated_report_batch")
+    )
+
+
+def export_report_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The yearly extremes as one ``year;min;max`` text file, returned line by line."""
+    return batches.export_report_text(
+        spark, read_table(spark, tables_dir, "temperature_obs"), new_output_dir(spark, "yearly_extremes_text")
+    )
