@@ -24,6 +24,8 @@ from climaspark.sources.readings import (
 )
 from climaspark.sources.sinks import new_output_dir, write_table
 from climaspark.sources.tables import read_table
+from climaspark.streaming import aggregates as stream_aggregates
+from climaspark.streaming import ingest as stream_ingest
 
 
 def _temperature(spark: SparkSession, tables_dir: str, years=None) -> DataFrame:
@@ -380,3 +382,38 @@ def export_report_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return batches.export_report_text(
         spark, read_table(spark, tables_dir, "temperature_obs"), new_output_dir(spark, "yearly_extremes_text")
     )
+
+
+# --- Streaming ----------------------------------------------------------------------------
+# The delivered tables folder serves as the landing folder; each stream picks up the
+# files of its own table. Outputs and checkpoints go to a fresh folder of the shared
+# checkpoint directory, so a rerun starts a new stream rather than resuming an old one.
+
+
+def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
+    base = new_output_dir(spark, job)
+    return f"{base}/table", f"{base}/checkpoint"
+
+
+def stream_temperature_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    table, checkpoint = _stream_dirs(spark, "stream_temperature_ingest")
+    return stream_ingest.stream_temperature_ingest(spark, tables_dir, table, checkpoint, "temperature_obs.parquet")
+
+
+def stream_reading_lines_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    table, checkpoint = _stream_dirs(spark, "stream_reading_lines_ingest")
+    return stream_ingest.stream_reading_lines_ingest(spark, tables_dir, table, checkpoint, "reading_lines.parquet")
+
+
+def stream_station_daily_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    table, checkpoint = _stream_dirs(spark, "stream_station_daily_extremes")
+    return stream_aggregates.stream_station_daily_extremes(
+        spark, tables_dir, table, checkpoint, "temperature_obs.parquet"
+    )
+
+
+def stream_region_monthly_precipitation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    table, checkpoint = _stream_dirs(spark, "stream_region_monthly_precipitation")
+    return stream_aggregates.stream_region_monthly_precipitation(
+        spark, tables_dir, _county(spark, tables_dir), table, checkpoint, "precipitation_obs.parquet"
+    )
