@@ -14,6 +14,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from climaspark.sources.sinks import shared_dir
+from climaspark.sources.tables import ensure_parallelism
+
 # Largest dimension table broadcast without question: a station registry is a few
 # thousand rows; 200k rows of a few columns stay far below executor memory.
 BROADCAST_MAX_ROWS = 200_000
@@ -118,13 +121,21 @@ def pair_with_targets(
     history is scanned in place and never shuffled: the plan is a broadcast nested loop
     join feeding a partial aggregation. When the targets exceed ``max_rows`` they are
     split into hash chunks of at most ``max_rows`` rows, each chunk is paired and reduced
-    separately, and the reduced results are unioned.
+    separately, and the reduced results are unioned. An under-split history is spread
+    over the cluster's cores first, since pairing is the CPU-heavy step.
     """
+    history = ensure_parallelism(history)
     if row_count_at_most(targets, max_rows):
         return consume(history.join(F.broadcast(targets), condition(history, targets), "inner"))
     n = targets.count()
     n_chunks = max(2, math.ceil(2 * n / max_rows))
-    chunked = targets.withColumn("_chunk", F.pmod(F.xxhash64(*targets.columns), F.lit(n_chunks)))
+    # Chunks follow a unique row id, so even many copies of one target spread evenly. The
+    # assignment is checkpointed to the shared folder once, so re-evaluating a chunk can
+    # never move a row to another chunk.
+    shared_dir(targets.sparkSession)
+    chunked = targets.withColumn(
+        "_chunk", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_chunks))
+    ).checkpoint(eager=True)
     sizes = {r["_chunk"]: r["count"] for r in chunked.groupBy("_chunk").count().collect()}
     if max(sizes.values()) > max_rows:
         raise RuntimeError("target chunks exceed the broadcast bound; raise max_rows")

@@ -36,6 +36,8 @@ def shared_dir(spark: SparkSession) -> str:
             )
         base = tempfile.mkdtemp(prefix="climaspark-")
         spark.sparkContext.setCheckpointDir(base)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(base)
     if base.startswith("file:"):
         base = base[len("file:"):]
     return base

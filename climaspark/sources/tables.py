@@ -72,30 +72,25 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-# Fact tables that grow with the data; dimension tables stay small and are broadcast.
-FACT_TABLES = frozenset({"temperature_obs", "precipitation_obs", "reading_lines"})
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Reads table ``name`` from ``<tables_dir>/<name>.parquet`` with its declared schema.
 
     Declaring the schema skips footer inference and fixes column types, so a job fails at
-    once if a delivery changes layout instead of computing on the wrong types. Fact tables
-    pass through :func:`ensure_parallelism`.
+    once if a delivery changes layout instead of computing on the wrong types.
     """
     schema = SCHEMAS.get(name)
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    df = reader.parquet(table_path(tables_dir, name))
-    return ensure_parallelism(df) if name in FACT_TABLES else df
+    return reader.parquet(table_path(tables_dir, name))
 
 
 def ensure_parallelism(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spreads a scan over at least ``min_partitions`` tasks (default: the cluster's cores).
+    """Spreads a frame over at least ``min_partitions`` tasks (default: the cluster's cores).
 
-    A delivery written as one large row group is read by a single task, which then does
-    all per-row parsing alone. Only such under-split scans are redistributed (round-robin);
-    a scan that already has enough splits, as any large input has, is returned unchanged.
-    Filters and column pruning still reach the scan below the redistribution.
+    Used before CPU-heavy per-row work such as pairing readings with forecast targets. A
+    delivery written as one large row group is read by a single task, which would then do
+    all of that work alone. Only such under-split frames are redistributed (round-robin,
+    which no hot key or run of repeated rows can skew); a frame that already has enough
+    partitions, as any large input has, is returned unchanged.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
