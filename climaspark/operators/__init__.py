@@ -16,6 +16,7 @@ from climaspark.operators.filters import (
     filter_history,
     filter_period,
     filter_threshold,
+    project_readings,
 )
 from climaspark.operators.joins import (
     align_station_days,
@@ -51,6 +52,7 @@ __all__ = [
     "join_stations",
     "pair_with_targets",
     "period_totals",
+    "project_readings",
     "restrict_to_stations",
     "row_count_at_most",
     "sort_results",

@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from climaspark.functions.calendar import in_period
 
 
+def project_readings(df: DataFrame, *keep: str, **derived: Column) -> DataFrame:
+    """Keeps the ``keep`` columns and adds ``derived`` ones (name -> expression) in one projection."""
+    cols = [F.col(c) for c in keep] + [expr.alias(name) for name, expr in derived.items()]
+    return df.select(*cols)
+
+
 def filter_period(df: DataFrame, first_year: int, last_year: int, date_col: str = "obs_date") -> DataFrame:
     """Keeps rows dated in calendar years ``first_year`` to ``last_year``, both included."""
     return df.where(in_period(date_col, (first_year, last_year)))

@@ -11,13 +11,13 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Mapping
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climaspark.plans import climate_reports as reports
 from climaspark.plans import forecast
-from climaspark.sources.sinks import read_text_lines, to_text_line, write_single_file, write_table
+from climaspark.sources.readings import cached_readings
+from climaspark.sources.sinks import read_text_lines, write_single_file, write_table
 from climaspark.sources.targets import DAY_PROFILE_TIMES, DEFAULT_DATE, DEFAULT_LATITUDE, DEFAULT_LONGITUDE
 
 ReportBuilder = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
@@ -45,7 +45,7 @@ def _shared_temperature(t_raw: DataFrame) -> DataFrame:
 
     Persisted with spill to disk; a lost executor's blocks are recomputed from the scan.
     """
-    return reports.dated_readings(t_raw, "temperature").persist(StorageLevel.MEMORY_AND_DISK)
+    return cached_readings(reports.dated_readings(t_raw, "temperature"))
 
 
 def _precipitation(p_raw: DataFrame, require_value: bool = True) -> DataFrame:
@@ -167,6 +167,5 @@ __all__ = [
     "kernel_forecast_batch",
     "run_batch",
     "stated_report_batch",
-    "to_text_line",
     "write_reports",
 ]
