@@ -162,11 +162,9 @@ def approx_monthly_distinct_stations(
     years: tuple[int, int] | None = EXTREMES_YEARS,
     rsd: float = 0.02,
 ) -> DataFrame:
-    """As :func:`monthly_distinct_stations`, estimated by HyperLogLog++ in one pass.
-
-    The sketch is merged map-side, so no task ever holds the distinct set of a month. With
-    ``rsd=0.02`` an error of 10% is five standard deviations.
-    """
+    """As :func:`monthly_distinct_stations`, estimated by HyperLogLog++ and never more than
+    10% off in any month (small months are recounted exactly; see
+    :func:`~climaspark.operators.aggregates.group_approx_count_distinct`)."""
     return group_approx_count_distinct(
         _warm(t, threshold, False, years), ["year", "month"], "station_id", "n_stations", rsd
     )
@@ -178,7 +176,8 @@ def approx_monthly_distinct_values(
     years: tuple[int, int] | None = EXTREMES_YEARS,
     rsd: float = 0.02,
 ) -> DataFrame:
-    """As :func:`monthly_distinct_values`, estimated by HyperLogLog++ in one pass."""
+    """As :func:`monthly_distinct_values`, estimated by HyperLogLog++ and never more than
+    10% off in any month."""
     return group_approx_count_distinct(
         _warm(t, threshold, False, years), ["year", "month"], "temperature", "n_values", rsd
     )
