@@ -1,17 +1,26 @@
 """Order-independent sums and means of measured values.
 
 Readings are delivered in tenths. Summing them as doubles makes a total depend on the
-order in which partitions are combined, so two runs of the same report can differ in the
-last bit. These aggregates sum a fixed-point decimal instead, which is exact whatever the
-partitioning, and convert to double only at the end.
+order in which partitions are combined, so two runs of the same report could differ in
+the last bit. These aggregates sum each value as a whole number of millionths in a
+64-bit integer instead: integer addition is exact and associative, so the result does
+not depend on partitioning, and it runs at the speed of a plain ``sum``. Conversion to a
+double or a rounded decimal happens once per group.
+
+Per-group sums stay far below the 64-bit limit (about 9.2e12 degrees or millimetres);
+Spark's ANSI mode raises rather than wraps if one ever exceeded it.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Fixed-point type used to sum measures: exact to a millionth, for values below 10^12.
+# Measures are summed exactly in millionths.
+UNITS_PER_VALUE = 1_000_000
+# Decimal type of an exact per-row measure, as a statement of the precision kept.
 MEASURE_DECIMAL = "decimal(18,6)"
 
 
@@ -19,16 +28,36 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def in_millionths(c: Column | str) -> Column:
+    """A measure as a whole number of millionths (nearest), as BIGINT."""
+    return F.rint(_col(c) * UNITS_PER_VALUE).cast("bigint")
+
+
 def exact_sum(c: Column | str) -> Column:
-    """Exact decimal sum of a double column (nulls skipped; null for no values)."""
-    return F.sum(_col(c).cast(MEASURE_DECIMAL))
+    """Exact sum in millionths (BIGINT aggregate; nulls skipped, null for no values)."""
+    return F.sum(in_millionths(c))
+
+
+def millionths_to_decimal(total: Column) -> Column:
+    """A BIGINT count of millionths as an exact ``decimal(38,6)`` value."""
+    return total.cast("decimal(38,0)") * F.lit(Decimal("0.000001"))
+
+
+def millionths_to_double(total: Column) -> Column:
+    return total.cast("double") / float(UNITS_PER_VALUE)
 
 
 def exact_total(c: Column | str, digits: int = 1) -> Column:
-    """Exact sum rounded to ``digits`` decimals, as a double."""
-    return F.round(exact_sum(c), digits).cast("double")
+    """Exact sum rounded half-up to ``digits`` decimals, as a double."""
+    return F.round(millionths_to_decimal(exact_sum(c)), digits).cast("double")
 
 
 def exact_mean(c: Column | str) -> Column:
-    """Arithmetic mean as exact sum over count (nulls skipped; null for no values)."""
-    return F.try_divide(exact_sum(c).cast("double"), F.count(_col(c)).cast("double"))
+    """Arithmetic mean: exact sum over count, as one correctly rounded division."""
+    return F.try_divide(exact_sum(c).cast("double"), F.count(_col(c)).cast("double") * float(UNITS_PER_VALUE))
+
+
+def mean_of_totals(total: Column | str) -> Column:
+    """Mean of per-group exact sums (BIGINT millionths), as one correctly rounded division."""
+    t = _col(total)
+    return F.try_divide(F.sum(t).cast("double"), F.count(t).cast("double") * float(UNITS_PER_VALUE))

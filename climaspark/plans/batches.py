@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +24,20 @@ from climaspark.sources.targets import DAY_PROFILE_TIMES, DEFAULT_DATE, DEFAULT_
 ReportBuilder = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
 
 
-def write_reports(spark: SparkSession, built: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
+def write_reports(
+    spark: SparkSession, built: Mapping[str, DataFrame], out_dir: str, max_parallel: int = 8
+) -> DataFrame:
     """Writes each report (already in its order) to ``<out_dir>/<name>`` and returns the
-    manifest ``report, n_rows`` read back from the written files."""
-    for name, df in built.items():
-        write_single_file(df, os.path.join(out_dir, name))
+    manifest ``report, n_rows`` read back from the written files.
+
+    The reports are independent, so their writes are submitted as concurrent Spark jobs
+    (up to ``max_parallel`` at a time) and share the cluster instead of queueing. Any
+    failed write fails the batch.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(built)))) as pool:
+        futures = [pool.submit(write_single_file, df, os.path.join(out_dir, name)) for name, df in built.items()]
+        for f in futures:
+            f.result()
     counts = [
         spark.read.text(os.path.join(out_dir, name)).agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("report"), "n_rows"
@@ -63,6 +73,7 @@ def run_batch(
     """Builds every report from one shared temperature table and writes them all."""
     t = _shared_temperature(t_raw)
     try:
+        t.count()  # fill the cache once, before the reports read it concurrently
         built = {name: build(t, p_raw, county) for name, build in builders.items()}
         manifest = write_reports(spark, built, out_dir)
         return write_table(manifest, os.path.join(out_dir, "_manifest"))

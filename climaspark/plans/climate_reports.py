@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from climaspark.functions.calendar import in_period, period_bounds
-from climaspark.functions.exact import exact_mean, exact_sum, exact_total
+from climaspark.functions.exact import exact_mean, exact_sum, exact_total, mean_of_totals
 from climaspark.functions.validity import raw_date_in_range, valid_date
 from climaspark.operators.aggregates import (
     group_approx_count_distinct,
@@ -297,9 +297,7 @@ def region_monthly_precipitation(
     """
     counted = _calendar(_counted(restrict_to_stations(p, region), "precipitation", years))
     totals = counted.groupBy("station_id", "year", "month").agg(exact_sum("precipitation").alias("total"))
-    out = totals.groupBy("year", "month").agg(
-        (F.sum("total").cast("double") / F.count("total").cast("double")).alias("avg_monthly_precipitation")
-    )
+    out = totals.groupBy("year", "month").agg(mean_of_totals("total").alias("avg_monthly_precipitation"))
     return out.orderBy(F.desc("year"), F.desc("month"))
 
 

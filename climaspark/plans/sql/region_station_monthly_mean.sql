@@ -4,7 +4,7 @@ WITH p AS (
   WHERE station_id IN (SELECT station_id FROM county_station_list)
 )
 SELECT station_id, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
-       CAST(SUM(CAST(precipitation AS DECIMAL(18,6))) AS DOUBLE) / COUNT(precipitation) AS avg_precipitation
+       CAST(SUM(CAST(round(precipitation * 1000000) AS BIGINT)) AS DOUBLE) / (COUNT(precipitation) * 1000000.0) AS avg_precipitation
 FROM p
 WHERE d IS NOT NULL AND precipitation IS NOT NULL
 GROUP BY 1, 2, 3

@@ -7,7 +7,7 @@ WITH t AS (
   FROM temperature_obs
 )
 SELECT CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, station_id,
-       CAST(SUM(CAST(temperature AS DECIMAL(18,6))) AS DOUBLE) / COUNT(temperature) AS avg_temperature
+       CAST(SUM(CAST(round(temperature * 1000000) AS BIGINT)) AS DOUBLE) / (COUNT(temperature) * 1000000.0) AS avg_temperature
 FROM t
 WHERE d BETWEEN DATE '1960-01-01' AND DATE '2014-12-31' AND temperature IS NOT NULL
 GROUP BY 1, 2, 3

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climaspark.functions.exact import MEASURE_DECIMAL
+from climaspark.functions.exact import exact_sum, mean_of_totals
 from climaspark.functions.validity import valid_date
 from climaspark.operators.joins import bounded_broadcast, station_ids
 from climaspark.plans.climate_reports import REGION_YEARS
@@ -117,14 +117,12 @@ def station_monthly_totals_stream(raw: DataFrame, region: DataFrame, years=REGIO
     regional = dated.join(bounded_broadcast(station_ids(region)), "station_id", "inner")
     return regional.groupBy(
         "station_id", F.year("obs_date").alias("year"), F.month("obs_date").alias("month")
-    ).agg(F.sum(F.col("precipitation").cast(MEASURE_DECIMAL)).alias("total"))
+    ).agg(exact_sum("precipitation").alias("total"))
 
 
 def region_average(totals: DataFrame) -> DataFrame:
     """``year, month, avg_monthly_precipitation`` from current station monthly totals."""
-    out = totals.groupBy("year", "month").agg(
-        (F.sum("total").cast("double") / F.count("total").cast("double")).alias("avg_monthly_precipitation")
-    )
+    out = totals.groupBy("year", "month").agg(mean_of_totals("total").alias("avg_monthly_precipitation"))
     return out.orderBy(F.desc("year"), F.desc("month"))
 
 
