@@ -206,6 +206,31 @@ def station_monthly_mean_above(
     return out.orderBy(*sort_spec(["avg_temperature"], True, ["year", "month", "station_id"]))
 
 
+def station_monthly_anomaly(t: DataFrame, years: tuple[int, int] | None = MEAN_YEARS) -> DataFrame:
+    """How far each station-month departs from that station's normal for the calendar month.
+
+    ``station_id, year, month, avg_temperature, normal_temperature, anomaly``: the month's
+    mean, the mean of all the station's readings in that calendar month over the period
+    (every reading weighs the same), and their difference. Sorted by anomaly descending,
+    then station, year, month, so the warmest departures come first.
+
+    Both means come from exact per-month sums: the normals are re-aggregated from the
+    monthly sums (stations x 12 rows), so the readings are scanned and shuffled once.
+    """
+    counted = _calendar(_counted(t, "temperature", years))
+    monthly = counted.groupBy("station_id", "year", "month").agg(
+        exact_sum("temperature").alias("_s"), F.count(F.lit(1)).alias("_n")
+    )
+    normals = monthly.groupBy("station_id", "month").agg(F.sum("_s").alias("_ns"), F.sum("_n").alias("_nn"))
+    joined = monthly.join(normals, ["station_id", "month"], "inner")
+    avg = F.col("_s").cast("double") / (F.col("_n").cast("double") * 1e6)
+    normal = F.col("_ns").cast("double") / (F.col("_nn").cast("double") * 1e6)
+    out = joined.select(
+        "station_id", "year", "month", avg.alias("avg_temperature"), normal.alias("normal_temperature"),
+    ).withColumn("anomaly", F.col("avg_temperature") - F.col("normal_temperature"))
+    return out.orderBy(F.desc("anomaly"), "station_id", "year", "month")
+
+
 # --- Question 4: warm and wet stations and days -----------------------------------------
 
 

@@ -116,6 +116,11 @@ def station_monthly_mean_above(spark: SparkSession, tables_dir: str) -> DataFram
     return reports.station_monthly_mean_above(_temperature(spark, tables_dir, years), years=years)
 
 
+def station_monthly_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    years = reports.MEAN_YEARS
+    return reports.station_monthly_anomaly(_temperature(spark, tables_dir, years), years)
+
+
 # --- Question 4 ---------------------------------------------------------------------------
 
 

@@ -163,3 +163,25 @@ def test_null_measures_and_bad_dates_do_not_count(spark):
         TEMPERATURE_OBS,
     )
     assert rows(R.yearly_extremes(temps(raw))) == [(2000, 12.0, 12.0)]
+
+
+def test_monthly_anomaly_against_the_station_normal(spark):
+    raw = spark.createDataFrame(
+        [
+            (1, "1990-07-01", "12:00:00", 10.0, "G"),
+            (1, "1990-07-02", "12:00:00", 12.0, "G"),
+            (1, "1991-07-01", "12:00:00", 17.0, "G"),
+            (1, "1991-08-01", "12:00:00", 20.0, "G"),
+            (2, "1991-07-01", "12:00:00", 30.0, "G"),
+            (1, "1959-07-01", "12:00:00", 40.0, "G"),
+        ],
+        TEMPERATURE_OBS,
+    )
+    got = rows(R.station_monthly_anomaly(temps(raw)))
+    # Station 1 July normal: (10 + 12 + 17) / 3 = 13; 1959 is outside the period.
+    assert got == [
+        (1, 1991, 7, 17.0, 13.0, 4.0),
+        (1, 1991, 8, 20.0, 20.0, 0.0),
+        (2, 1991, 7, 30.0, 30.0, 0.0),
+        (1, 1990, 7, 11.0, 13.0, -2.0),
+    ]
