@@ -93,3 +93,14 @@ def test_write_table_round_trip(spark, scratch_dir):
     df = spark.createDataFrame([(1, dt.date(2000, 1, 1))], "a int, d date")
     out = write_table(df, os.path.join(scratch_dir, "tbl"))
     assert [tuple(r) for r in out.collect()] == [(1, dt.date(2000, 1, 1))]
+
+
+def test_command_line_runs_a_job_by_name(spark, sf0001, scratch_dir, capsys):
+    from climaspark.__main__ import available_jobs, main
+
+    assert "yearly_extremes" in available_jobs() and "forecast_kernel_sum" in available_jobs()
+    out = os.path.join(scratch_dir, "cli")
+    main(["yearly_extremes", sf0001, "--output", out])
+    assert spark.read.parquet(out).count() == R.yearly_extremes(
+        R.dated_readings(spark.read.parquet(os.path.join(sf0001, "temperature_obs.parquet")), "temperature")
+    ).count()
