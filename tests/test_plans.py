@@ -39,3 +39,27 @@ def test_region_report_semi_joins_a_broadcast_station_list(spark, sf0001):
 def test_registry_lookup_is_broadcast(spark, sf0001):
     plan = plan_text(jobs.readings_with_station(spark, sf0001))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_broadcast_only_within_the_bound(spark):
+    from pyspark.sql import functions as F
+
+    from climaspark.operators.joins import join_stations, row_count_at_most
+
+    readings = spark.range(1000).select((F.col("id") % 50).alias("station_id"), F.col("id").alias("v"))
+    stations = spark.range(50).select(
+        F.col("id").alias("station_id"), F.lit("s").alias("station_name"),
+        F.lit(1.0).alias("latitude"), F.lit(2.0).alias("longitude"),
+    )
+    assert row_count_at_most(stations, 50) and not row_count_at_most(stations, 49)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        within = plan_text(join_stations(readings, stations, max_rows=50))
+        beyond = plan_text(join_stations(readings, stations, max_rows=10))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "BroadcastHashJoin" in within
+    assert "BroadcastHashJoin" not in beyond and "SortMergeJoin" in beyond
+    assert join_stations(readings, stations, max_rows=10).count() == 1000
