@@ -27,17 +27,18 @@ def shared_dir(spark: SparkSession) -> str:
     an error, because a machine-local folder is not visible to other executors.
     """
     base = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None  # Spark Connect: only the session setting is visible
+    if not base and sc is not None:
+        base = sc.getCheckpointDir()
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                f"set {CHECKPOINT_DIR_KEY} to a folder shared by all executors"
-            )
+        if sc is None or not sc.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder shared by all executors")
         base = tempfile.mkdtemp(prefix="climaspark-")
-        spark.sparkContext.setCheckpointDir(base)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(base)
+    if sc is not None and not sc.getCheckpointDir():
+        sc.setCheckpointDir(base)
     if base.startswith("file:"):
         base = base[len("file:"):]
     return base

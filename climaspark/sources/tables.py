@@ -92,7 +92,12 @@ def ensure_parallelism(df: DataFrame, min_partitions: int | None = None) -> Data
     which no hot key or run of repeated rows can skew); a frame that already has enough
     partitions, as any large input has, is returned unchanged.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) leave placement to the server.
+        return df
+    if current >= target:
         return df
     return df.repartition(target)
