@@ -46,26 +46,31 @@ def _county(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def yearly_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lowest and highest temperature of each year 1950-2014, sorted by the highest."""
     years = reports.EXTREMES_YEARS
     return reports.yearly_extremes(_temperature(spark, tables_dir, years), years)
 
 
 def yearly_extremes_stacked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The yearly extremes 1950-2014 as two labelled rows per year ('min' and 'max')."""
     years = reports.EXTREMES_YEARS
     return reports.yearly_extremes_stacked(_temperature(spark, tables_dir, years), years)
 
 
 def station_yearly_max(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Highest temperature of each station in each year 1950-2014, sorted by it."""
     years = reports.EXTREMES_YEARS
     return reports.station_yearly_max(_temperature(spark, tables_dir, years), years)
 
 
 def station_yearly_min(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lowest temperature of each station in each year 1950-2014, sorted by it, descending."""
     years = reports.EXTREMES_YEARS
     return reports.station_yearly_min(_temperature(spark, tables_dir, years), years)
 
 
 def station_yearly_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lowest and highest temperature of each station in each year 1950-2014, in one row."""
     years = reports.EXTREMES_YEARS
     return reports.station_yearly_extremes(_temperature(spark, tables_dir, years), years)
 
@@ -74,31 +79,37 @@ def station_yearly_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_count_above(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings warmer than 10 degrees per month 1950-2014, by count."""
     years = reports.EXTREMES_YEARS
     return reports.monthly_count_above(_temperature(spark, tables_dir, years), years=years)
 
 
 def monthly_count_above_inclusive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings of at least 10 degrees per month 1950-2014, by count."""
     years = reports.EXTREMES_YEARS
     return reports.monthly_count_above(_temperature(spark, tables_dir, years), inclusive=True, years=years)
 
 
 def monthly_distinct_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations with a reading above 10 degrees per month 1950-2014."""
     years = reports.EXTREMES_YEARS
     return reports.monthly_distinct_stations(_temperature(spark, tables_dir, years), years=years)
 
 
 def monthly_distinct_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct temperature values above 10 degrees per month 1950-2014."""
     years = reports.EXTREMES_YEARS
     return reports.monthly_distinct_values(_temperature(spark, tables_dir, years), years=years)
 
 
 def approx_monthly_distinct_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations above 10 degrees per month, by sketch, never more than 10% off."""
     years = reports.EXTREMES_YEARS
     return reports.approx_monthly_distinct_stations(_temperature(spark, tables_dir, years), years=years)
 
 
 def approx_monthly_distinct_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct warm values per month, by sketch, never more than 10% off."""
     years = reports.EXTREMES_YEARS
     return reports.approx_monthly_distinct_values(_temperature(spark, tables_dir, years), years=years)
 
@@ -107,16 +118,19 @@ def approx_monthly_distinct_values(spark: SparkSession, tables_dir: str) -> Data
 
 
 def station_monthly_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean temperature of each station and month 1960-2014, sorted by the mean."""
     years = reports.MEAN_YEARS
     return reports.station_monthly_mean(_temperature(spark, tables_dir, years), years)
 
 
 def station_monthly_mean_above(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean of the readings above 10 degrees per station and month 1950-2014."""
     years = reports.EXTREMES_YEARS
     return reports.station_monthly_mean_above(_temperature(spark, tables_dir, years), years=years)
 
 
 def station_monthly_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station-month 1960-2014 against the station's normal for that calendar month."""
     years = reports.MEAN_YEARS
     return reports.station_monthly_anomaly(_temperature(spark, tables_dir, years), years)
 
@@ -125,18 +139,21 @@ def station_monthly_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def station_extremes_in_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations whose top temperature is in 25-30 and top daily precipitation in 100-200."""
     return reports.station_extremes_in_band(
         _temperature(spark, tables_dir), _precipitation(spark, tables_dir)
     )
 
 
 def warm_day_precipitation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station-days with a temperature in (25, 30), with that day's largest precipitation reading."""
     return reports.warm_day_precipitation(
         _temperature(spark, tables_dir), _precipitation(spark, tables_dir, require_value=False)
     )
 
 
 def warm_or_wet_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station-days with an in-band temperature or precipitation reading, both maxima side by side."""
     return reports.warm_or_wet_days(_temperature(spark, tables_dir), _precipitation(spark, tables_dir))
 
 
@@ -144,6 +161,7 @@ def warm_or_wet_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def region_monthly_precipitation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """County monthly precipitation 1993-2016: station monthly totals averaged."""
     years = reports.REGION_YEARS
     return reports.region_monthly_precipitation(
         _precipitation(spark, tables_dir, years), _county(spark, tables_dir), years
@@ -151,10 +169,12 @@ def region_monthly_precipitation(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def region_station_monthly_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean precipitation reading of each county station per month, all years."""
     return reports.region_station_monthly_mean(_precipitation(spark, tables_dir), _county(spark, tables_dir))
 
 
 def region_precipitation_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw precipitation readings of the county's stations."""
     raw = read_table(spark, tables_dir, "precipitation_obs")
     return reports.region_readings(raw, _county(spark, tables_dir))
 
@@ -163,22 +183,27 @@ def region_precipitation_readings(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def station_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station-day: readings, lowest, highest and mean temperature."""
     return reports.station_daily_summary(_temperature(spark, tables_dir))
 
 
 def station_daily_precipitation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station-day: readings, total and largest precipitation."""
     return reports.station_daily_precipitation(_precipitation(spark, tables_dir))
 
 
 def station_monthly_precipitation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station-month: readings and total precipitation."""
     return reports.station_monthly_precipitation(_precipitation(spark, tables_dir))
 
 
 def station_day_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Temperature extremes and precipitation total for every station-day in either table."""
     return reports.station_day_alignment(_temperature(spark, tables_dir), _precipitation(spark, tables_dir))
 
 
 def readings_with_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Temperature readings with their registry station's name and coordinates."""
     return reports.readings_with_station(
         read_table(spark, tables_dir, "temperature_obs"), read_table(spark, tables_dir, "station_registry")
     )
@@ -227,21 +252,25 @@ def load_station_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_temperature_obs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the temperature readings with exact repeated rows removed."""
     deduped = quality.dedupe_readings(read_table(spark, tables_dir, "temperature_obs"))
     return write_table(deduped, new_output_dir(spark, "temperature_readings_deduplicated"))
 
 
 def conflicting_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station, date and time keys carrying two or more different temperatures."""
     return quality.conflicting_readings(read_table(spark, tables_dir, "temperature_obs"))
 
 
 def reading_validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bad dates, bad times, missing values and repeated rows per table and station."""
     return quality.reading_validation_summary(
         read_table(spark, tables_dir, "temperature_obs"), read_table(spark, tables_dir, "precipitation_obs")
     )
 
 
 def unknown_station_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings of stations missing from the registry, per table and station."""
     return quality.unknown_station_readings(
         read_table(spark, tables_dir, "temperature_obs"),
         read_table(spark, tables_dir, "precipitation_obs"),
@@ -250,12 +279,14 @@ def unknown_station_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def station_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each registry station's reading span against its declared service period."""
     return quality.station_coverage(
         read_table(spark, tables_dir, "station_registry"), read_table(spark, tables_dir, "temperature_obs")
     )
 
 
 def county_list_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """County-list stations listed twice, missing from the registry, or differing from it."""
     return quality.county_list_anomalies(_county(spark, tables_dir), read_table(spark, tables_dir, "station_registry"))
 
 
@@ -277,14 +308,17 @@ def parse_reading_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_reading_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late lines that fail parsing, with the first failing check."""
     return late_lines.rejected_lines(late_lines.classify_lines(read_table(spark, tables_dir, "reading_lines")))
 
 
 def late_lines_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per late file: lines skipped, accepted and rejected."""
     return late_lines.lines_by_file(late_lines.classify_lines(read_table(spark, tables_dir, "reading_lines")))
 
 
 def append_late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All temperature readings as one bag: delivered rows typed plus accepted late lines."""
     return late.append_late_readings(
         read_table(spark, tables_dir, "temperature_obs"), read_table(spark, tables_dir, "reading_lines")
     )
@@ -308,36 +342,44 @@ def _history(spark: SparkSession, tables_dir: str, before=None) -> DataFrame:
 
 
 def station_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distance and distance weight from every registry station to the forecast point."""
     return forecast.station_distance(read_table(spark, tables_dir, "station_registry"))
 
 
 def date_kernel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seasonal gap and weight to the forecast date for every earlier reading."""
     return forecast.date_kernel(read_table(spark, tables_dir, "temperature_obs"))
 
 
 def time_kernel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time-of-day gap and weight to midnight for every reading with a valid time."""
     return forecast.time_kernel(read_table(spark, tables_dir, "temperature_obs"))
 
 
 def kernel_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every request paired with each of its history readings, with the kernel weights."""
     return forecast.kernel_weights(_history(spark, tables_dir), read_table(spark, tables_dir, "forecast_requests"))
 
 
 def forecast_kernel_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Temperature forecast per request from the summed kernels."""
     return forecast.forecast_kernel_sum(_history(spark, tables_dir), read_table(spark, tables_dir, "forecast_requests"))
 
 
 def forecast_kernel_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Temperature forecast per request from the multiplied kernels."""
     return forecast.forecast_kernel_product(
         _history(spark, tables_dir), read_table(spark, tables_dir, "forecast_requests")
     )
 
 
 def forecast_day_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both forecasts at eleven times of day for each request's place and date."""
     return forecast.forecast_day_profile(_history(spark, tables_dir), read_table(spark, tables_dir, "forecast_requests"))
 
 
 def forecast_station_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both forecasts at every registry station's own location for the forecast date."""
     day = forecast.DEFAULT_DATE
     return forecast.forecast_station_map(
         _history(spark, tables_dir, before=day), read_table(spark, tables_dir, "station_registry"), day
@@ -345,6 +387,7 @@ def forecast_station_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def nearest_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five registry stations nearest to each request's place."""
     return forecast.nearest_stations(
         read_table(spark, tables_dir, "forecast_requests"), read_table(spark, tables_dir, "station_registry")
     )
@@ -401,16 +444,19 @@ def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
 
 
 def stream_temperature_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams the temperature readings into a typed table; returns the table."""
     table, checkpoint = _stream_dirs(spark, "stream_temperature_ingest")
     return stream_ingest.stream_temperature_ingest(spark, tables_dir, table, checkpoint, "temperature_obs.parquet")
 
 
 def stream_reading_lines_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams late lines into accepted readings and a quarantine; returns the readings."""
     table, checkpoint = _stream_dirs(spark, "stream_reading_lines_ingest")
     return stream_ingest.stream_reading_lines_ingest(spark, tables_dir, table, checkpoint, "reading_lines.parquet")
 
 
 def stream_station_daily_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keeps station daily extremes current as readings arrive; returns them."""
     table, checkpoint = _stream_dirs(spark, "stream_station_daily_extremes")
     return stream_aggregates.stream_station_daily_extremes(
         spark, tables_dir, table, checkpoint, "temperature_obs.parquet"
@@ -418,6 +464,7 @@ def stream_station_daily_extremes(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def stream_region_monthly_precipitation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keeps county monthly precipitation current as readings arrive; returns it."""
     table, checkpoint = _stream_dirs(spark, "stream_region_monthly_precipitation")
     return stream_aggregates.stream_region_monthly_precipitation(
         spark, tables_dir, _county(spark, tables_dir), table, checkpoint, "precipitation_obs.parquet"
