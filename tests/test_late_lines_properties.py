@@ -13,7 +13,7 @@ from climaspark.sources.late_lines import classify_lines
 from climaspark.sources.tables import READING_LINES
 
 
-def reference(line: str):
+def expected_class(line: str):
     """(status, reason) of one raw line under the delivery rules."""
     s = line[1:] if line.startswith("\ufeff") else line
     s = s.rstrip("\r")
@@ -59,4 +59,4 @@ def lines(draw):
 def test_classification_matches_the_rules(spark, raw_lines):
     df = spark.createDataFrame([(i, "f", line) for i, line in enumerate(raw_lines)], READING_LINES)
     got = {r["line_id"]: (r["status"], r["reason"]) for r in classify_lines(df).collect()}
-    assert got == {i: reference(line) for i, line in enumerate(raw_lines)}
+    assert got == {i: expected_class(line) for i, line in enumerate(raw_lines)}
