@@ -199,3 +199,35 @@ def test_chunked_pairing_equals_single_broadcast(spark, t_raw, stations):
     whole = sorted(tuple(r) for r in pair_with_targets(history, targets, cond, consume).collect())
     chunked = pair_with_targets(history, targets, cond, consume, max_rows=3)
     assert sorted(tuple(r) for r in chunked.groupBy("request_id").agg(F.sum("n"), F.sum("s")).collect()) == whole
+
+
+def test_grid_search_equals_brute_force(spark):
+    import random
+
+    rnd = random.Random(7)
+    # Made-up places: a dense cluster, the antimeridian, both poles and far outliers.
+    st_rows = [(i, 58 + rnd.random() * 10, 12 + rnd.random() * 10) for i in range(300)]
+    st_rows += [(1000 + i, rnd.uniform(-89.9, 89.9), rnd.uniform(-180, 180)) for i in range(60)]
+    st_rows += [(2000, 89.95, 10.0), (2001, -89.95, -170.0), (2002, 10.0, 179.99), (2003, 10.0, -179.99)]
+    st_rows += [(3000 + i, 60.0, 15.0) for i in range(4)]  # four stations at one place: ties by id
+    stations = spark.createDataFrame(
+        [(i, "s", 1.0, la, lo, "2000-01-01 00:00:00", "2000-01-01 00:00:00", 1.0) for i, la, lo in st_rows], STATIONS
+    )
+    q_rows = [(i, 58 + rnd.random() * 10, 12 + rnd.random() * 10) for i in range(20)]
+    q_rows += [(100, 85.0, 15.0), (101, -80.0, 0.0), (102, 10.0, 179.9), (103, 60.0, 15.0), (104, 0.0, -100.0)]
+    reqs = _requests(spark, [(i, la, lo, "2013-11-05", "00:00:00") for i, la, lo in q_rows])
+    got = sorted(tuple(r) for r in K.nearest_stations(reqs, stations, k=5).collect())
+    import math
+
+    def hav(a, b, c, d):
+        p1, p2 = math.radians(a), math.radians(c)
+        h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(d - b) / 2) ** 2
+        return 2 * 6367 * math.asin(math.sqrt(min(h, 1.0)))
+
+    want = []
+    for qid, la, lo in q_rows:
+        ds = sorted((hav(la, lo, sla, slo), sid) for sid, sla, slo in st_rows)[:5]
+        want += [(qid, rank + 1, sid, d) for rank, (d, sid) in enumerate(ds)]
+    want.sort()
+    assert [g[:3] for g in got] == [w[:3] for w in want]
+    assert all(abs(g[3] - w[3]) < 1e-6 for g, w in zip(got, want))
