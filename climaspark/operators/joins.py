@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from climaspark.sources.sinks import shared_dir
-from climaspark.sources.tables import ensure_parallelism
 
 # Largest dimension table broadcast without question: a station registry is a few
 # thousand rows; 200k rows of a few columns stay far below executor memory.
@@ -121,10 +120,9 @@ def pair_with_targets(
     history is scanned in place and never shuffled: the plan is a broadcast nested loop
     join feeding a partial aggregation. When the targets exceed ``max_rows`` they are
     split into hash chunks of at most ``max_rows`` rows, each chunk is paired and reduced
-    separately, and the reduced results are unioned. An under-split history is spread
-    over the cluster's cores first, since pairing is the CPU-heavy step.
+    separately, and the reduced results are unioned. Pairing is CPU-heavy, so callers
+    should hand in a history read with enough partitions (see ``ensure_parallelism``).
     """
-    history = ensure_parallelism(history)
     if row_count_at_most(targets, max_rows):
         return consume(history.join(F.broadcast(targets), condition(history, targets), "inner"))
     n = targets.count()
