@@ -341,6 +341,12 @@ def _history(spark: SparkSession, tables_dir: str, before=None) -> DataFrame:
     )
 
 
+def _requests_and_history(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The forecast requests and the history they can use, cut off at the latest request date."""
+    requests = read_table(spark, tables_dir, "forecast_requests")
+    return requests, _history(spark, tables_dir, before=forecast.latest_target_day(requests))
+
+
 def station_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distance and distance weight from every registry station to the forecast point."""
     return forecast.station_distance(read_table(spark, tables_dir, "station_registry"))
@@ -358,24 +364,26 @@ def time_kernel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kernel_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every request paired with each of its history readings, with the kernel weights."""
-    return forecast.kernel_weights(_history(spark, tables_dir), read_table(spark, tables_dir, "forecast_requests"))
+    requests, history = _requests_and_history(spark, tables_dir)
+    return forecast.kernel_weights(history, requests)
 
 
 def forecast_kernel_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Temperature forecast per request from the summed kernels."""
-    return forecast.forecast_kernel_sum(_history(spark, tables_dir), read_table(spark, tables_dir, "forecast_requests"))
+    requests, history = _requests_and_history(spark, tables_dir)
+    return forecast.forecast_kernel_sum(history, requests)
 
 
 def forecast_kernel_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Temperature forecast per request from the multiplied kernels."""
-    return forecast.forecast_kernel_product(
-        _history(spark, tables_dir), read_table(spark, tables_dir, "forecast_requests")
-    )
+    requests, history = _requests_and_history(spark, tables_dir)
+    return forecast.forecast_kernel_product(history, requests)
 
 
 def forecast_day_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both forecasts at eleven times of day for each request's place and date."""
-    return forecast.forecast_day_profile(_history(spark, tables_dir), read_table(spark, tables_dir, "forecast_requests"))
+    requests, history = _requests_and_history(spark, tables_dir)
+    return forecast.forecast_day_profile(history, requests)
 
 
 def forecast_station_map(spark: SparkSession, tables_dir: str) -> DataFrame:
