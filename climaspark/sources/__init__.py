@@ -28,7 +28,7 @@ from climaspark.sources.sinks import (
     write_table,
 )
 from climaspark.sources.tables import SCHEMAS, read_table
-from climaspark.sources.targets import forecast_targets, profile_times, typed_targets
+from climaspark.sources.targets import forecast_targets, profile_times
 
 __all__ = [
     "SCHEMAS",
@@ -52,7 +52,6 @@ __all__ = [
     "scan_delimited_text",
     "scan_stations",
     "shared_dir",
-    "typed_targets",
     "write_single_file",
     "write_table",
 ]

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climaspark.functions.validity import second_of_day, valid_date
+from climaspark.functions.validity import second_of_day
 
 # The default forecast of the model: one place, one day and eleven times of day
 # (midnight, then 22:00 down to 04:00 in two-hour steps; 02:00 is not asked for).
@@ -58,15 +58,3 @@ def forecast_targets(
         F.lit(day).alias("target_date"),
         "target_time",
     )
-
-
-def typed_targets(targets: DataFrame, id_col: str = "request_id") -> DataFrame:
-    """Types a target table: ``target_day`` DATE and ``target_second`` INT, null when malformed."""
-    return targets.select(
-        F.col(id_col),
-        "latitude",
-        "longitude",
-        valid_date("target_date").alias("target_day"),
-        second_of_day("target_time").alias("target_second"),
-        *[c for c in targets.columns if c not in (id_col, "latitude", "longitude")],
-    )
