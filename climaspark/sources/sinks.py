@@ -77,17 +77,24 @@ def write_single_file(
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``line_no, line`` of a written single-file report, numbered from 1 in file order.
+    """``line_no, line`` of a written text file, numbered from 1 in file order.
 
-    Text partitions are read in file order and ids increase within each, so numbering by
-    ``monotonically_increasing_id`` follows the file. The window has no partition key; it
-    is only for report-sized files.
+    Text splits are read in file order. ``monotonically_increasing_id`` keeps the split
+    number in its upper 31 bits and the row's position within the split in its lower 33,
+    so a line's number is its position plus the number of lines in earlier splits. The
+    per-split counts form a table with one row per split; it is the only thing summed in
+    order, so no task ever holds the whole file.
     """
-    lines = spark.read.text(path).withColumn("_pos", F.monotonically_increasing_id())
-    return lines.select(
-        F.row_number().over(Window.orderBy("_pos")).cast("bigint").alias("line_no"),
+    lines = spark.read.text(path).select(
+        F.spark_partition_id().alias("_split"),
+        (F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))).alias("_row"),
         F.col("value").alias("line"),
     )
+    counts = lines.groupBy("_split").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_split", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    numbered = lines.join(F.broadcast(offsets), "_split", "inner")
+    return numbered.select((F.col("_offset") + F.col("_row") + 1).cast("bigint").alias("line_no"), "line")
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
