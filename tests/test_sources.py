@@ -104,3 +104,18 @@ def test_command_line_runs_a_job_by_name(spark, sf0001, scratch_dir, capsys):
     assert spark.read.parquet(out).count() == R.yearly_extremes(
         R.dated_readings(spark.read.parquet(os.path.join(sf0001, "temperature_obs.parquet")), "temperature")
     ).count()
+
+
+def test_line_numbers_follow_the_file_across_splits(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "many")
+    os.makedirs(path)
+    with open(os.path.join(path, "part-0.txt"), "w", encoding="utf-8") as f:
+        f.write("\n".join(f"line {i:06d}" for i in range(1, 5001)) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        assert spark.read.text(path).rdd.getNumPartitions() > 1
+        rows = sorted((r["line_no"], r["line"]) for r in read_text_lines(spark, path).collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [n for n, _ in rows] == list(range(1, 5001))
+    assert all(line == f"line {n:06d}" for n, line in rows)
