@@ -33,7 +33,6 @@ HIGH = np.uint64(2**64 - 2**16)
 HASHED_AT_ONCE = 1 << 15
 SORTED_AT_ONCE = 1 << 20
 COMPARED_AT_ONCE = 1 << 14
-ROWS_AT_ONCE = 1 << 12
 
 
 def powers(base: int, count: int) -> np.ndarray:
@@ -195,33 +194,34 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     ``{from, to}`` (``to`` excluded) covered by strings of ``length`` bytes that also start
     elsewhere, in the same document or another.
 
-    The first three columns of ``docs`` are a ``key`` that tells different documents apart,
-    any column, and the bytes. Rows that share a key must share their bytes, and each counts.
+    ``docs`` has a ``key`` that tells different documents apart, and their ``bytes``. Rows that
+    share a key must share their bytes, and each counts. Only one copy of each passage is sent to
+    be sorted. All joins with ``docs`` carry its columns along, so that they share one shuffle.
     """
-    key, _, content = docs.columns
 
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             text, anchor, _, _ = anchored_runs(batch.column(1).to_pylist(), length)
             yield pa.record_batch([batch.column(0).take(pa.array(text)), pa.array(anchor.view(np.int64))], ["key", "anchor"])
 
-    def cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def name_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, wanted = batch["content"].to_pylist(), batch["anchors"].flatten().to_numpy().view(np.uint64)
+            texts, wanted = batch["bytes"].to_pylist(), batch["anchors"].flatten().to_numpy().view(np.uint64)
             text, anchor, first, last = anchored_runs(texts, length)
             kept = np.flatnonzero(np.isin(anchor, wanted))
-            for at in range(0, len(kept), ROWS_AT_ONCE):
-                some = kept[at : at + ROWS_AT_ONCE]
-                bounds = zip(text[some].tolist(), first[some].tolist(), last[some].tolist())
-                passages = [texts[i][a : b + length] for i, a, b in bounds]
-                rows = [
-                    batch["key"].take(pa.array(text[some])),
-                    pa.array(anchor[some].view(np.int64)),
-                    pa.array(first[some]),
-                    pa.array([xxhash.xxh3_128_digest(p) for p in passages], pa.binary()),
-                    pa.array(passages, pa.binary()),
-                ]
-                yield pa.record_batch(rows, ["key", "anchor", "start", "digest", "passage"])
+            text, anchor, first, size = text[kept], anchor[kept], first[kept], last[kept] + length - first[kept]
+            bounds = zip(text.tolist(), first.tolist(), size.tolist())
+            digests = [xxhash.xxh3_128_digest(texts[i][at : at + n]) for i, at, n in bounds]
+            yield pa.record_batch(
+                [
+                    batch["key"].take(pa.array(text)),
+                    pa.array(anchor.view(np.int64)),
+                    pa.array(first.astype(np.int32)),
+                    pa.array(size.astype(np.int32)),
+                    pa.array(digests, pa.binary()),
+                ],
+                ["key", "anchor", "start", "size", "digest"],
+            )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sorts together the passages of as many whole anchors as make up ``SORTED_AT_ONCE``."""
@@ -235,7 +235,9 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
             return pa.record_batch([names, pa.array(first), pa.array(last)], ["digest", "first", "last"])
 
         for batch in batches:
-            for anchor, *passage in zip(*(c.to_pylist() for c in batch.columns)):
+            for anchor, *passage in zip(*(c.to_pylist() for c in batch.columns[:4])):
+                if held and held[-1] == passage:  # cut from another copy of its document
+                    continue
                 if size >= SORTED_AT_ONCE and anchor != current:
                     yield sort()
                     held, size = [], 0
@@ -252,23 +254,26 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
             kind = pa.list_(pa.struct({"from": pa.int64(), "to": pa.int64()}))
             yield pa.record_batch([batch["key"], pa.array(spans, kind)], ["key", "spans"])
 
-    anchors = docs.select(key, content).mapInArrow(find_anchors, "key bigint, anchor bigint")
+    anchors = docs.select("key", "bytes").mapInArrow(find_anchors, "key bigint, anchor bigint")
     shared = anchors.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor")
     wanted = anchors.join(shared, "anchor", "left_semi").groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
-    cut = (
-        docs.toDF("key", "other", "content")
-        .join(wanted, "key")
-        .mapInArrow(cut_passages, "key bigint, anchor bigint, start bigint, digest binary, passage binary")
+    named = docs.join(wanted, "key").mapInArrow(name_passages, "key bigint, anchor bigint, start int, size int, digest binary")
+    one_each = named.groupBy("anchor", "digest").agg(
+        F.min(F.struct("key", "start", "size")).alias("at"), F.count("*").alias("times")
     )
-    distinct = cut.groupBy("anchor", "digest", "passage").agg(F.count("*").alias("times"))
+    cuts = one_each.groupBy(F.col("at.key").alias("key")).agg(
+        F.collect_list(F.struct("anchor", "digest", "at.start", "at.size", "times")).alias("cuts")
+    )
+    passages = docs.join(cuts, "key").withColumn("cut", F.explode("cuts"))
+    passage = F.substring(F.col("bytes"), F.col("cut.start") + 1, F.col("cut.size")).alias("passage")
     repeated = (
-        distinct.repartition("anchor")
-        .sortWithinPartitions("anchor")
-        .select("anchor", "digest", "passage", "times")
+        passages.select("cut.anchor", "cut.digest", passage, "cut.times", *[c for c in docs.columns if c not in ("key", "bytes")])
+        .repartition("anchor")
+        .sortWithinPartitions("anchor", "digest")
         .mapInArrow(search, "digest binary, first bigint, last bigint")
     )
     reach = F.array(F.col("start") + F.col("first"), F.col("start") + F.col("last") + length)
-    ranges = cut.select("key", "start", "digest").join(repeated, "digest").groupBy("key").agg(F.collect_set(reach).alias("ranges"))
+    ranges = named.select("key", "start", "digest").join(repeated, "digest").groupBy("key").agg(F.collect_set(reach).alias("ranges"))
     return ranges.mapInArrow(merge, "key bigint, spans array<struct<from: bigint, to: bigint>>")
 
 
