@@ -43,32 +43,14 @@ def group_count_distinct(df: DataFrame, keys: Sequence[str], column: str, alias:
     return df.groupBy(*keys).agg(F.count_distinct(column).alias(alias))
 
 
-def group_approx_count_distinct(
-    df: DataFrame,
-    keys: Sequence[str],
-    column: str,
-    alias: str,
-    rsd: float = 0.02,
-    exact_below: int = 1000,
-) -> DataFrame:
-    """Distinct count per key that is never more than 10% off in any group.
-
-    Every group is first estimated with a HyperLogLog++ sketch (relative standard
-    deviation ``rsd``), merged map-side, so no task holds a group's distinct set. A sketch
-    cannot bound the error of a tiny group: one register collision turns 7 into 6. Groups
-    estimated below ``exact_below`` are therefore recounted exactly in a second pass that
-    reads only their rows (a semi-join to the broadcast list of small groups). Above that
-    size, 10% is five standard deviations at ``rsd=0.02``.
+def group_approx_count_distinct(df: DataFrame, keys: Sequence[str], column: str, alias: str) -> DataFrame:
+    """Estimated distinct count per key, from one theta sketch each.
+
+    Sketches are merged map-side, so no task holds a group's distinct values. A sketch keeps
+    up to 4096 hashes: it is exact for fewer distinct values, and beyond that its relative
+    standard deviation is about 1.6%.
     """
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(column, rsd).cast("bigint").alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(*keys)
-    exact = (
-        df.join(bounded_broadcast(small), list(keys), "left_semi")
-        .groupBy(*keys)
-        .agg(F.count_distinct(column).alias("_exact"))
-    )
-    out = est.join(exact, list(keys), "left")
-    return out.select(*keys, F.coalesce("_exact", "_est").alias(alias))
+    return df.groupBy(*keys).agg(F.theta_sketch_estimate(F.theta_sketch_agg(column)).alias(alias))
 
 
 def group_mean(df: DataFrame, keys: Sequence[str], value: str, alias: str | None = None) -> DataFrame:

@@ -3,19 +3,16 @@
 Broadcasting is only done behind a row-count check: a side is shipped to every executor
 only when it is proven to hold at most ``max_rows`` rows. Beyond that bound an equi-join
 falls back to Spark's shuffled joins (with adaptive skew handling), and the theta join
-to targets falls back to broadcasting the targets in bounded chunks.
+to targets to a partition-wise product.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from climaspark.sources.sinks import shared_dir
-
 # Largest dimension table broadcast without question: a station registry is a few
 # thousand rows; 200k rows of a few columns stay far below executor memory.
 BROADCAST_MAX_ROWS = 200_000
@@ -113,35 +110,13 @@ def pair_with_targets(
     consume: Callable[[DataFrame], DataFrame],
     max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
-    """Theta join of a large history with a small target table, reduced per chunk.
+    """Theta join of a large history with a target table, reduced by ``consume``.
 
     ``condition(history, targets)`` is the join condition and ``consume(pairs)`` reduces
-    the pairs (normally an aggregation per target). The targets are broadcast, so the
-    history is scanned in place and never shuffled: the plan is a broadcast nested loop
-    join feeding a partial aggregation. When the targets exceed ``max_rows`` they are
-    split into hash chunks of at most ``max_rows`` rows, each chunk is paired and reduced
-    separately, and the reduced results are unioned. Pairing is CPU-heavy, so callers
-    should hand in a history read with enough partitions (see ``ensure_parallelism``).
+    the pairs (normally an aggregation per target). At most ``max_rows`` targets are
+    broadcast, so that the history is scanned in place and never shuffled. More targets
+    are left to Spark's partition-wise product, which holds neither side in memory.
+    Pairing is CPU-heavy, so callers should hand in a history read with enough partitions
+    (see ``ensure_parallelism``).
     """
-    if row_count_at_most(targets, max_rows):
-        return consume(history.join(F.broadcast(targets), condition(history, targets), "inner"))
-    n = targets.count()
-    n_chunks = max(2, math.ceil(2 * n / max_rows))
-    # Chunks follow a unique row id, so even many copies of one target spread evenly. The
-    # assignment is checkpointed to the shared folder once, so re-evaluating a chunk can
-    # never move a row to another chunk.
-    shared_dir(targets.sparkSession)
-    chunked = targets.withColumn(
-        "_chunk", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_chunks))
-    ).checkpoint(eager=True)
-    sizes = {r["_chunk"]: r["count"] for r in chunked.groupBy("_chunk").count().collect()}
-    if max(sizes.values()) > max_rows:
-        raise RuntimeError("target chunks exceed the broadcast bound; raise max_rows")
-    parts = []
-    for chunk in sorted(sizes):
-        part = chunked.where(F.col("_chunk") == chunk).drop("_chunk")
-        parts.append(consume(history.join(F.broadcast(part), condition(history, part), "inner")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return consume(history.join(bounded_broadcast(targets, max_rows), condition(history, targets), "inner"))

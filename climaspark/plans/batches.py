@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from climaspark.plans import climate_reports as reports
 from climaspark.plans import forecast
 from climaspark.sources.readings import cached_readings
-from climaspark.sources.sinks import read_text_lines, write_single_file, write_table
+from climaspark.sources.sinks import read_text_lines, write_ordered_lines, write_single_file, write_table
 from climaspark.sources.targets import DAY_PROFILE_TIMES, DEFAULT_DATE, DEFAULT_LATITUDE, DEFAULT_LONGITUDE
 
 ReportBuilder = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
@@ -137,7 +137,7 @@ def export_report_text(spark: SparkSession, t_raw: DataFrame, path: str) -> Data
             F.format_string("%.1f", "max_temperature"),
         ).alias("value")
     )
-    lines.coalesce(1).write.mode("errorifexists").text(path)
+    write_ordered_lines(lines, path)
     return read_text_lines(spark, path)
 
 
@@ -164,7 +164,7 @@ def kernel_forecast_batch(
     stored = write_table(profile, os.path.join(out_dir, "profile"))
     for col in ("temperature_sum", "temperature_product"):
         ordered = stored.orderBy("time_order").select(F.coalesce(F.col(col).cast("string"), F.lit("")).alias("value"))
-        ordered.coalesce(1).write.mode("errorifexists").text(os.path.join(out_dir, col))
+        write_ordered_lines(ordered, os.path.join(out_dir, col))
     return stored.orderBy("time_order").select("target_time", "temperature_sum", "temperature_product")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from climaspark.functions.calendar import in_period, period_bounds
-from climaspark.functions.exact import exact_mean, exact_sum, exact_total, mean_of_totals
+from climaspark.functions.exact import exact_mean, exact_sum, exact_total, mean_from, mean_of_totals, sum_of_totals
 from climaspark.functions.validity import raw_date_in_range, valid_date
 from climaspark.operators.aggregates import (
     group_approx_count_distinct,
@@ -160,13 +160,10 @@ def approx_monthly_distinct_stations(
     t: DataFrame,
     threshold: float = WARM_THRESHOLD,
     years: tuple[int, int] | None = EXTREMES_YEARS,
-    rsd: float = 0.02,
 ) -> DataFrame:
-    """As :func:`monthly_distinct_stations`, estimated by HyperLogLog++ and never more than
-    10% off in any month (small months are recounted exactly; see
-    :func:`~climaspark.operators.aggregates.group_approx_count_distinct`)."""
+    """As :func:`monthly_distinct_stations`, estimated from one sketch a month."""
     return group_approx_count_distinct(
-        _warm(t, threshold, False, years), ["year", "month"], "station_id", "n_stations", rsd
+        _warm(t, threshold, False, years), ["year", "month"], "station_id", "n_stations"
     )
 
 
@@ -174,12 +171,10 @@ def approx_monthly_distinct_values(
     t: DataFrame,
     threshold: float = WARM_THRESHOLD,
     years: tuple[int, int] | None = EXTREMES_YEARS,
-    rsd: float = 0.02,
 ) -> DataFrame:
-    """As :func:`monthly_distinct_values`, estimated by HyperLogLog++ and never more than
-    10% off in any month."""
+    """As :func:`monthly_distinct_values`, estimated from one sketch a month."""
     return group_approx_count_distinct(
-        _warm(t, threshold, False, years), ["year", "month"], "temperature", "n_values", rsd
+        _warm(t, threshold, False, years), ["year", "month"], "temperature", "n_values"
     )
 
 
@@ -221,10 +216,10 @@ def station_monthly_anomaly(t: DataFrame, years: tuple[int, int] | None = MEAN_Y
     monthly = counted.groupBy("station_id", "year", "month").agg(
         exact_sum("temperature").alias("_s"), F.count(F.lit(1)).alias("_n")
     )
-    normals = monthly.groupBy("station_id", "month").agg(F.sum("_s").alias("_ns"), F.sum("_n").alias("_nn"))
+    normals = monthly.groupBy("station_id", "month").agg(sum_of_totals("_s").alias("_ns"), F.sum("_n").alias("_nn"))
     joined = monthly.join(normals, ["station_id", "month"], "inner")
-    avg = F.col("_s").cast("double") / (F.col("_n").cast("double") * 1e6)
-    normal = F.col("_ns").cast("double") / (F.col("_nn").cast("double") * 1e6)
+    avg = mean_from("_s", "_n")
+    normal = mean_from("_ns", "_nn")
     out = joined.select(
         "station_id", "year", "month", avg.alias("avg_temperature"), normal.alias("normal_temperature"),
     ).withColumn("anomaly", F.col("avg_temperature") - F.col("normal_temperature"))

@@ -23,7 +23,7 @@ from climaspark.sources.readings import (
     parse_temperature,
 )
 from climaspark.sources.sinks import new_output_dir, write_table
-from climaspark.sources.tables import read_table
+from climaspark.sources.tables import read_table, table_path
 from climaspark.streaming import aggregates as stream_aggregates
 from climaspark.streaming import ingest as stream_ingest
 
@@ -441,39 +441,44 @@ def export_report_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # --- Streaming ----------------------------------------------------------------------------
-# The delivered tables folder serves as the landing folder; each stream picks up the
-# files of its own table. Outputs and checkpoints go to a fresh folder of the shared
-# checkpoint directory, so a rerun starts a new stream rather than resuming an old one.
+# Each stream picks up the files of its own table: one file, or a folder of part files that
+# grows. Its output and its progress lie in ``run_dir``; a job started again on the same
+# folder takes in only what has arrived since. Without one, a run starts a new stream in a
+# fresh folder of the shared checkpoint directory.
 
 
-def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
-    base = new_output_dir(spark, job)
+def _stream_dirs(spark: SparkSession, job: str, run_dir: str | None) -> tuple[str, str]:
+    base = run_dir or new_output_dir(spark, job)
     return f"{base}/table", f"{base}/checkpoint"
 
 
-def stream_temperature_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _landing(tables_dir: str, name: str) -> str:
+    """A pattern that fits only the table's own path. A stream takes a plain path for a folder,
+    but a pattern's matches for files or folders alike."""
+    return table_path(tables_dir, name)[:-1] + "[t]"
+
+
+def stream_temperature_ingest(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Streams the temperature readings into a typed table; returns the table."""
-    table, checkpoint = _stream_dirs(spark, "stream_temperature_ingest")
-    return stream_ingest.stream_temperature_ingest(spark, tables_dir, table, checkpoint, "temperature_obs.parquet")
+    dirs = _stream_dirs(spark, "stream_temperature_ingest", run_dir)
+    return stream_ingest.stream_temperature_ingest(spark, _landing(tables_dir, "temperature_obs"), *dirs)
 
 
-def stream_reading_lines_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_reading_lines_ingest(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Streams late lines into accepted readings and a quarantine; returns the readings."""
-    table, checkpoint = _stream_dirs(spark, "stream_reading_lines_ingest")
-    return stream_ingest.stream_reading_lines_ingest(spark, tables_dir, table, checkpoint, "reading_lines.parquet")
+    dirs = _stream_dirs(spark, "stream_reading_lines_ingest", run_dir)
+    return stream_ingest.stream_reading_lines_ingest(spark, _landing(tables_dir, "reading_lines"), *dirs)
 
 
-def stream_station_daily_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_station_daily_extremes(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Keeps station daily extremes current as readings arrive; returns them."""
-    table, checkpoint = _stream_dirs(spark, "stream_station_daily_extremes")
-    return stream_aggregates.stream_station_daily_extremes(
-        spark, tables_dir, table, checkpoint, "temperature_obs.parquet"
-    )
+    dirs = _stream_dirs(spark, "stream_station_daily_extremes", run_dir)
+    return stream_aggregates.stream_station_daily_extremes(spark, _landing(tables_dir, "temperature_obs"), *dirs)
 
 
-def stream_region_monthly_precipitation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_region_monthly_precipitation(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Keeps county monthly precipitation current as readings arrive; returns it."""
-    table, checkpoint = _stream_dirs(spark, "stream_region_monthly_precipitation")
+    dirs = _stream_dirs(spark, "stream_region_monthly_precipitation", run_dir)
     return stream_aggregates.stream_region_monthly_precipitation(
-        spark, tables_dir, _county(spark, tables_dir), table, checkpoint, "precipitation_obs.parquet"
+        spark, _landing(tables_dir, "precipitation_obs"), _county(spark, tables_dir), *dirs
     )

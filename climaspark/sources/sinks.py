@@ -66,14 +66,22 @@ def write_single_file(
     """Writes a report as one headerless delimited text file, in ``sort`` order.
 
     ``sort`` holds column names or sort expressions over ``df``'s columns (such as
-    ``F.desc("n")``). The sort is range-partitioned across the cluster; ``coalesce(1)``
-    then concatenates the sorted partitions in order inside one writing task, which keeps
-    the global order. Meant for report-sized results. Fails if ``path`` exists.
+    ``F.desc("n")``). Meant for report-sized results. Fails if ``path`` exists.
     """
     keyed = df.select(to_text_line(df, sep).alias("value"), *[F.col(c) for c in df.columns])
     if sort:
         keyed = keyed.orderBy(*sort)
-    keyed.select("value").coalesce(1).write.mode("errorifexists").text(path)
+    write_ordered_lines(keyed.select("value"), path)
+
+
+def write_ordered_lines(lines: DataFrame, path: str) -> None:
+    """Writes ``lines``, one text column, as one file in the order they are in.
+
+    Each line takes its place in the order along to the writing task, which sorts by it:
+    Spark may hand a task its input partitions in any order.
+    """
+    placed = lines.withColumn("_place", F.monotonically_increasing_id())
+    placed.repartition(1).sortWithinPartitions("_place").drop("_place").write.mode("errorifexists").text(path)
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -103,4 +111,4 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

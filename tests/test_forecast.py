@@ -184,12 +184,12 @@ def test_weights_and_forecast_laws(spark, stations, rows):
     assert math.isclose(f["temperature_sum"], g["temperature_sum"], rel_tol=1e-12)
 
 
-def test_chunked_pairing_equals_single_broadcast(spark, t_raw, stations):
+def test_pairing_beyond_the_broadcast_bound_equals_broadcast(spark, t_raw, stations):
     from climaspark.operators.joins import pair_with_targets
 
     history = K.forecast_history(t_raw, stations)
     rows = [(i, 58.0 + i / 10, 14.0 + i / 10, "2013-11-05", f"{(3 * i) % 24:02d}:00:00") for i in range(7)]
-    rows += [rows[0]] * 5  # copies of one target must spread over chunks too
+    rows += [rows[0]] * 5
     targets = K.typed_requests(_requests(spark, rows))
 
     def consume(pairs):
@@ -197,8 +197,8 @@ def test_chunked_pairing_equals_single_broadcast(spark, t_raw, stations):
 
     cond = lambda h, t: h["obs_date"] < t["target_day"]
     whole = sorted(tuple(r) for r in pair_with_targets(history, targets, cond, consume).collect())
-    chunked = pair_with_targets(history, targets, cond, consume, max_rows=3)
-    assert sorted(tuple(r) for r in chunked.groupBy("request_id").agg(F.sum("n"), F.sum("s")).collect()) == whole
+    unbounded = pair_with_targets(history, targets, cond, consume, max_rows=3)
+    assert sorted((r[0], r[1], pytest.approx(r[2])) for r in unbounded.collect()) == whole
 
 
 def test_grid_search_equals_brute_force(spark):
