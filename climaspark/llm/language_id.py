@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-BITS = 13
+BITS = 12
 LETTER = re.compile(r"[^\W\d_]")
 #: ASCII letters in lower case, everything else in ASCII a space, the rest unchanged.
 FOLD = bytes(ord(chr(c).lower()) if chr(c).isalpha() else 32 for c in range(128)) + bytes(range(128, 256))
@@ -72,7 +72,7 @@ def cluster(vectors: np.ndarray, count: int, rounds: int = 10) -> np.ndarray:
     return centroids
 
 
-def train(labelled: DataFrame, max_texts: int = 800, centroids: int = 4, slack: float = 0.4) -> Model:
+def train(labelled: DataFrame, max_texts: int = 500, centroids: int = 4, slack: float = 0.4) -> Model:
     """Learns from ``text`` and ``lang`` of at most ``max_texts`` rows of each language.
 
     The rows of smallest hash of their text are taken; null languages and texts without letters
@@ -93,12 +93,12 @@ def train(labelled: DataFrame, max_texts: int = 800, centroids: int = 4, slack:
 
     chosen = texts.join(F.broadcast(cuts), "lang").where("at <= cut").select("lang", "text")
     rows = chosen.mapInArrow(run, "lang string, counts binary").toPandas().sort_values(["lang", "counts"])
-    model = Model(np.ones(1 << BITS), np.zeros((0, 1 << BITS), np.float32), [], np.zeros(1))
+    model = Model(np.ones(1 << BITS, np.float32), np.zeros((0, 1 << BITS), np.float32), [], np.zeros(1))
     if rows.empty:
         return model
     counts = np.stack([np.frombuffer(c, np.float32) for c in rows["counts"]])
-    model.idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))) + 0.1
-    vectors, langs = model.vectors(counts).astype(np.float32), rows["lang"].to_numpy()
+    model.idf = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))) + 0.1).astype(np.float32)
+    vectors, langs = model.vectors(counts), rows["lang"].to_numpy()
     found = {lang: cluster(vectors[langs == lang], centroids) for lang in np.unique(langs)}
     model.centroids = np.concatenate(list(found.values())).astype(np.float32)
     model.languages = [lang for lang, c in found.items() for _ in c]
