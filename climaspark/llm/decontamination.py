@@ -96,6 +96,8 @@ def find_contamination(
     prefixes = rarest.groupBy(F.col("rare.shingle").alias("shingle")).agg(
         F.collect_list(F.struct("rare.offset", "window", "items")).alias("windows")
     )
+    # Places where nothing is found stay in: a filter here would move into the join, and make it
+    # copy the document's words for each of its shingles.
     met = _document_shingles(keyed, sizes).join(bounded_broadcast(prefixes), "shingle")
     found = met.select(
         "key",
@@ -113,7 +115,7 @@ def find_contamination(
             & (w["to"] <= F.size("words"))
             & (F.slice("words", F.greatest(w["from"], F.lit(0)) + 1, F.size(w["window"])) == w["window"]),
         ).alias("found"),
-    ).where(F.size("found") > 0)
+    )
     ranges = F.transform("found", lambda w: F.struct(w["from"].alias("from"), w["to"].alias("to")))
     per_doc = found.groupBy("key").agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_list(ranges)))).alias("ranges"),

@@ -72,7 +72,7 @@ def cluster(vectors: np.ndarray, count: int, rounds: int = 10) -> np.ndarray:
     return centroids
 
 
-def train(labelled: DataFrame, max_texts: int = 500, centroids: int = 4, slack: float = 0.4) -> Model:
+def train(labelled: DataFrame, max_texts: int = 500, centroids: int = 4, slack: float = 0.25) -> Model:
     """Learns from ``text`` and ``lang`` of at most ``max_texts`` rows of each language.
 
     The rows of smallest hash of their text are taken; null languages and texts without letters

@@ -1,7 +1,7 @@
 """A quality classifier: logistic regression on hashed word n-grams.
 
 Texts are cut into words and runs of marks, and each of these and each adjacent pair is hashed
-to a weight. Weights are learned one labelled document at a time with follow-the-regularised-
+to a weight; a word that follows itself is one n-gram, whichever word it is. Weights are learned one labelled document at a time with follow-the-regularised-
 leader steps, which keep the weights of uninformative n-grams at exactly zero. A score is a
 sparse dot product.
 """
@@ -29,7 +29,7 @@ def feature_chunks(text: str | None, bits: int) -> Iterator[np.ndarray]:
     last = np.zeros(1, np.uint64)
     while len(single := np.fromiter((h for h, _ in zip(pieces, range(PIECES_AT_ONCE))), np.uint64)):
         before = np.concatenate([last, single[:-1]])
-        pairs = (before * PAIR + single) * PAIR
+        pairs = (np.where(before == single, np.uint64(1), before * PAIR + single)) * PAIR
         yield (np.concatenate([single * PAIR, pairs]) >> np.uint64(64 - bits)).astype(np.int64)
         last = single[-1:]
 
