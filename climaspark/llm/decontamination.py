@@ -20,10 +20,16 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
+def lower_ascii(text: Column) -> Column:
+    """A text with A-Z lower-cased, and nothing else; null becomes empty."""
+    text = F.coalesce(text.cast("string"), F.lit(""))
+    # Spark lower-cases a text that is all ASCII much faster than it translates letters.
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
+
+
 def words(text: Column) -> Column:
-    """The words of a text with A-Z lower-cased, as an array; null has none."""
-    parts = F.split(F.translate(F.coalesce(text.cast("string"), F.lit("")), UPPER, LOWER), BETWEEN_WORDS)
-    return F.filter(parts, lambda w: w != "")
+    """The words of a text in their own case, as an array; null has none."""
+    return F.array_remove(F.split(F.coalesce(text.cast("string"), F.lit("")), BETWEEN_WORDS), "")
 
 
 def _shingle(words: Column, at: Column, size: int) -> Column:
@@ -34,7 +40,9 @@ def _shingle(words: Column, at: Column, size: int) -> Column:
 
 def _document_shingles(docs: DataFrame, sizes: list[int]) -> DataFrame:
     """``key, words, at, shingle``: every shingle of the given sizes in every document."""
-    placed = docs.select("key", "words", F.posexplode("words").alias("at", "word"))
+    # The outer form, because Spark would put a filter on the number of words before the other
+    # and split every text twice.
+    placed = docs.select("key", "words", F.posexplode_outer("words").alias("at", "word"))
     if len(sizes) == 1:
         shingle = _shingle(F.col("words"), F.col("at"), sizes[0])
     else:
@@ -47,7 +55,7 @@ def benchmark_windows(benchmark: DataFrame, id_col: str, text_col: str, window_w
 
     An item with fewer words than a window, but not none, is one window.
     """
-    items = benchmark.select(F.col(id_col).cast("string").alias("item"), words(F.col(text_col)).alias("words"))
+    items = benchmark.select(F.col(id_col).cast("string").alias("item"), words(lower_ascii(F.col(text_col))).alias("words"))
     starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("words") - window_words + 1))
     cut = items.where(F.size("words") > 0).select("item", "words", F.explode(starts).alias("start"))
     cut = cut.select("item", F.slice("words", F.col("start"), window_words).alias("window"))
@@ -72,7 +80,8 @@ def find_contamination(
     rows each get their result; documents are told apart by a 64-bit hash of id and text. Items
     with a null id count for hits but are not named. An empty benchmark hits nothing.
     """
-    keyed = docs.select(F.xxhash64(id_col, text_col).alias("key"), F.col(id_col).alias("id"), words(F.col(text_col)).alias("words"))
+    named = docs.select(F.xxhash64(id_col, text_col).alias("key"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    keyed = named.select("key", words(lower_ascii(F.col("text"))).alias("words"))
     windows = benchmark_windows(benchmark, item_id_col, item_text_col, window_words)
     size = F.least(F.size("window"), F.lit(shingle_words))
     sizes = sorted(r[0] for r in windows.select(size).distinct().collect()) or [shingle_words]
@@ -139,7 +148,7 @@ def find_contamination(
             ),
         ).otherwise(F.concat(done, F.array(r))),
     )
-    counted = keyed.select("key", "id", F.size("words").cast("bigint").alias("n_words"))
+    counted = named.select("key", "id", F.size(words(F.col("text"))).cast("bigint").alias("n_words"))
     return counted.join(per_doc.select("key", hits.alias("hits"), "items"), "key", "left").select(
         F.col("id").alias(id_col),
         "n_words",
