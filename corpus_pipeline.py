@@ -32,10 +32,12 @@ def one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Cuts passages of 200 bytes or more that also occur elsewhere; emptied documents go."""
-    kept = suffix_dedup.remove_repeats(docs).where("length(kept) > 0 or n_bytes = 0")
+    # The other columns go along as part of the id, which saves joining the texts back.
+    rest = F.struct(*[c for c in docs.columns if c not in ("text", "n_chars")]).alias("row")
+    kept = suffix_dedup.remove_repeats(docs.select(rest, "text"), "row").where("length(kept) > 0 or n_bytes = 0")
     text = F.expr("make_valid_utf8(cast(kept as string))")
-    texts = kept.select("doc_id", text.alias("text"))
-    return _with_text(docs, texts)
+    cut = kept.select("row.*", text.alias("text"))
+    return cut.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -49,12 +51,6 @@ def packed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     return packing.pack(docs, tokenizer_path())
 
 
-def _with_text(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """``docs`` with new texts by id, and their lengths."""
-    joined = docs.drop("text", "n_chars").join(texts, "doc_id")
-    return joined.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
-
-
 STAGES = [
     ("language", known_language),
     ("near_duplicates", one_of_each),
