@@ -75,13 +75,13 @@ def cluster(vectors: np.ndarray, count: int, rounds: int = 10) -> np.ndarray:
 def train(labelled: DataFrame, max_texts: int = 500, centroids: int = 4, slack: float = 0.25) -> Model:
     """Learns from ``text`` and ``lang`` of at most ``max_texts`` rows of each language.
 
-    The rows of smallest hash of their text are taken; null languages and texts without letters
-    teach nothing. A text is rejected later if its cosine is below ``slack`` times the smallest
+    The rows of smallest hash of their text are taken, repeated ones once, so what reaches the
+    driver is bounded; null languages and texts without letters teach nothing. A text is rejected later if its cosine is below ``slack`` times the smallest
     that training texts of its size or shorter have. Languages without usable rows are unknown.
     """
     texts = labelled.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("at"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("at"))
-    hashes = texts.select("lang", "at").withColumn("place", place).where(F.col("place") <= max_texts)
+    hashes = texts.select("lang", "at").distinct().withColumn("place", place).where(F.col("place") <= max_texts)
     cuts = hashes.groupBy("lang").agg(F.max("at").alias("cut"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,7 +92,7 @@ def train(labelled: DataFrame, max_texts: int = 500, centroids: int = 4, slack:
                     yield pa.record_batch([pa.array([lang]), pa.array([counts], pa.binary())], ["lang", "counts"])
 
     chosen = texts.join(F.broadcast(cuts), "lang").where("at <= cut").select("lang", "text")
-    rows = chosen.mapInArrow(run, "lang string, counts binary").toPandas().sort_values(["lang", "counts"])
+    rows = chosen.mapInArrow(run, "lang string, counts binary").distinct().toPandas().sort_values(["lang", "counts"])
     model = Model(np.ones(1 << BITS, np.float32), np.zeros((0, 1 << BITS), np.float32), [], np.zeros(1))
     if rows.empty:
         return model

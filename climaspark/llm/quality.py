@@ -73,12 +73,13 @@ def ftrl(
 def train(labelled: DataFrame, max_rows: int = 8000, bits: int = 18) -> np.ndarray:
     """Learns weights from ``text`` and ``label`` (0 or 1) of at most ``max_rows`` rows.
 
-    The rows of smallest hash of their text are taken, and one task learns from them. Rows with a
-    null label teach nothing; without any labelled rows every weight is zero.
+    The rows of smallest hash of their text are taken, and one task learns from them. Repeated
+    rows teach once, so a text that fills a large share of the table adds one row to that task.
+    Rows with a null label teach nothing; without any labelled rows every weight is zero.
     """
     chosen = labelled.where("label in (0, 1)").select(F.xxhash64("text").alias("at"), "text", "label")
     # The cut-off comes from hashes alone, so no text is sorted.
-    cut = chosen.select("at").orderBy("at").limit(max_rows).agg(F.max("at")).first()[0]
+    cut = chosen.select("at").distinct().orderBy("at").limit(max_rows).agg(F.max("at")).first()[0]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = sorted((r for b in batches for r in zip(*(c.to_pylist() for c in b.columns))), key=lambda r: (r[0], r[2]))
@@ -88,7 +89,7 @@ def train(labelled: DataFrame, max_rows: int = 8000, bits: int = 18) -> np.ndarr
 
     if cut is None:
         return np.zeros((1 << bits) + 1, np.float32)
-    found = chosen.where(F.col("at") <= cut).repartition(1).mapInArrow(run, "weights binary").first()
+    found = chosen.where(F.col("at") <= cut).distinct().repartition(1).mapInArrow(run, "weights binary").first()
     return np.frombuffer(found["weights"], np.float32)
 
 

@@ -181,6 +181,8 @@ def test_quality_is_learned(spark):
     right = [(r.score >= 0.5) == (r.label == 1) for r in scored if r.id % 2 and r.label is not None]
     assert np.mean(right) > 0.95
     assert not quality.train(df.limit(0)).any()
+    often = df.where("id = 2").withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(500)))).drop("copy")
+    assert (quality.train(df.union(often), max_rows=100) == quality.train(df, max_rows=100)).all()
 
 
 def test_languages_are_told_apart(spark):
@@ -194,6 +196,8 @@ def test_languages_are_told_apart(spark):
     assert all(found.lang == lang and not found.rejected for i, (lang, found) in got.items() if i < 80)
     assert all(tuple(got[i][1]) == ("und", 0.0, True) for i in (90, 91))
     assert language_id.train(df.limit(0)).predict("text") == ("und", 0.0, True)
+    repeated = language_id.train(df.where("id < 40").union(df.where("id < 3")))
+    assert (repeated.centroids == model.centroids).all() and (repeated.least == model.least).all()
 
 
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><nav><a href=/>Home</a></nav><div class="ad">Buy</div>
@@ -203,10 +207,11 @@ PAGE = """<html><head><title>T</title><style>p{}</style></head><body><nav><a hre
 
 def test_page_texts(spark):
     plain = "<div>Menu</div>\n" + "<p>" + "word " * 40 + "</p>" + "<p>End.</p>"
-    df = spark.createDataFrame([(1, PAGE), (2, None), (3, ""), (4, "<p"), (5, plain)], "page_id int, html string")
+    df = spark.createDataFrame([(1, PAGE), (2, None), (3, ""), (4, "<p"), (5, plain), (6, '<p title="5" tall">it\'s <b it\'s>so</b></p>')], "page_id int, html string")
     got = {r.page_id: r.text for r in html_text.extract(df).collect()}
     assert got[1] == "A & B\nFirst part. More.\nShort.\nLast"
     assert got[2] == got[3] == got[4] == "" and got[5].endswith("word\nEnd.")
+    assert got[6] == "it's so"
 
 
 def test_url_rules_and_verdicts(spark):
