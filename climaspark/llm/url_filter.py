@@ -14,6 +14,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Tasks that learn from the bounded sample.
+SAMPLE_TASKS = 4
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -117,7 +119,8 @@ def judge(
 
     sample = labelled.distinct().orderBy(F.xxhash64("url"), "url", "label").limit(max_rows)
     learner = GBTClassifier(featuresCol="_features", labelCol="label", maxIter=trees, maxDepth=depth, seed=7)
-    model = learner.fit(described(sample, F.col("url")).select("_features", "label"))
+    # Every level of every tree is a job over the sample, which is small: few tasks keep jobs short.
+    model = learner.fit(described(sample, F.col("url")).select("_features", "label").repartition(SAMPLE_TASKS))
     model.setProbabilityCol("_probability").setPredictionCol("").setRawPredictionCol("")
     scored = model.transform(described(pages, url))
     probability = vector_to_array("_probability")[1]
