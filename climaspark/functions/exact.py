@@ -36,11 +36,12 @@ def _total(units: Column, rest: Column) -> Column:
     return F.struct(F.sum(units).alias("units"), F.sum(rest).alias("rest"))
 
 
-def exact_sum(c: Column | str) -> Column:
+def exact_sum(c: Column | str, times: Column | str | None = None) -> Column:
     """Exact sum as a struct of ``units`` (millionths) and ``rest``; nulls skipped, and both
-    parts null for no values."""
+    parts null for no values. With ``times``, each value counts that many times."""
     units = in_millionths(c)
-    return _total(units, _col(c) - units.cast("double") / float(UNITS_PER_VALUE))
+    rest = _col(c) - units.cast("double") / float(UNITS_PER_VALUE)
+    return _total(units, rest) if times is None else _total(units * _col(times), rest * _col(times))
 
 
 def sum_of_totals(total: Column | str) -> Column:
@@ -62,9 +63,10 @@ def exact_total(c: Column | str, digits: int = 1) -> Column:
     return F.when(t["rest"] == 0, whole).otherwise(F.round(t["units"] / float(UNITS_PER_VALUE) + t["rest"], digits))
 
 
-def exact_mean(c: Column | str) -> Column:
-    """Arithmetic mean: exact sum over count."""
-    return mean_from(exact_sum(c), F.count(_col(c)))
+def exact_mean(c: Column | str, times: Column | str | None = None) -> Column:
+    """Arithmetic mean: exact sum over count. With ``times``, each value counts that many times."""
+    count = F.count(_col(c)) if times is None else F.sum(F.when(_col(c).isNotNull(), _col(times)))
+    return mean_from(exact_sum(c, times), count)
 
 
 def mean_of_totals(total: Column | str) -> Column:

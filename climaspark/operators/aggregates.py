@@ -30,8 +30,9 @@ def group_extremes(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     )
 
 
-def group_count(df: DataFrame, keys: Sequence[str], alias: str = "n_readings") -> DataFrame:
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(alias))
+def group_count(df: DataFrame, keys: Sequence[str], alias: str = "n_readings", times: str | None = None) -> DataFrame:
+    """Rows per key; with ``times``, a row stands for as many as that column says."""
+    return df.groupBy(*keys).agg((F.count(F.lit(1)) if times is None else F.sum(times)).alias(alias))
 
 
 def group_count_distinct(df: DataFrame, keys: Sequence[str], column: str, alias: str) -> DataFrame:
@@ -53,9 +54,11 @@ def group_approx_count_distinct(df: DataFrame, keys: Sequence[str], column: str,
     return df.groupBy(*keys).agg(F.theta_sketch_estimate(F.theta_sketch_agg(column)).alias(alias))
 
 
-def group_mean(df: DataFrame, keys: Sequence[str], value: str, alias: str | None = None) -> DataFrame:
-    """Arithmetic mean per key, as an exact sum over the count."""
-    return df.groupBy(*keys).agg(exact_mean(value).alias(alias or f"avg_{value}"))
+def group_mean(
+    df: DataFrame, keys: Sequence[str], value: str, alias: str | None = None, times: str | None = None
+) -> DataFrame:
+    """Arithmetic mean per key, as an exact sum over the count; ``times`` as in :func:`group_count`."""
+    return df.groupBy(*keys).agg(exact_mean(value, times).alias(alias or f"avg_{value}"))
 
 
 def period_totals(

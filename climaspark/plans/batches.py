@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from climaspark.plans import climate_reports as reports
 from climaspark.plans import forecast
-from climaspark.sources.readings import cached_readings
 from climaspark.sources.sinks import read_text_lines, write_ordered_lines, write_single_file, write_table
 from climaspark.sources.targets import DAY_PROFILE_TIMES, DEFAULT_DATE, DEFAULT_LATITUDE, DEFAULT_LONGITUDE
 
@@ -50,14 +49,6 @@ def write_reports(
     return manifest
 
 
-def _shared_temperature(t_raw: DataFrame) -> DataFrame:
-    """Counted temperature readings, typed once and kept for every report of a batch.
-
-    Persisted with spill to disk; a lost executor's blocks are recomputed from the scan.
-    """
-    return cached_readings(reports.dated_readings(t_raw, "temperature"))
-
-
 def _precipitation(p_raw: DataFrame, require_value: bool = True) -> DataFrame:
     return reports.dated_readings(p_raw, "precipitation", require_value=require_value, require_station=True)
 
@@ -70,15 +61,16 @@ def run_batch(
     builders: Mapping[str, ReportBuilder],
     out_dir: str,
 ) -> DataFrame:
-    """Builds every report from one shared temperature table and writes them all."""
-    t = _shared_temperature(t_raw)
-    try:
-        t.count()  # fill the cache once, before the reports read it concurrently
-        built = {name: build(t, p_raw, county) for name, build in builders.items()}
-        manifest = write_reports(spark, built, out_dir)
-        return write_table(manifest, os.path.join(out_dir, "_manifest"))
-    finally:
-        t.unpersist()
+    """Builds every report and writes them all.
+
+    The temperature readings are scanned once, into a table of distinct readings beside the
+    reports (``_readings``), which all of them share.
+    """
+    distinct = reports.distinct_readings(reports.dated_readings(t_raw, "temperature"))
+    t = write_table(distinct, os.path.join(out_dir, "_readings"))
+    built = {name: build(t, p_raw, county) for name, build in builders.items()}
+    manifest = write_reports(spark, built, out_dir)
+    return write_table(manifest, os.path.join(out_dir, "_manifest"))
 
 
 # Reports of the DataFrame report job, as coded: per-station yearly extremes, warm-reading
@@ -87,9 +79,9 @@ def run_batch(
 DATAFRAME_REPORTS: dict[str, ReportBuilder] = {
     "station_yearly_max": lambda t, p, c: reports.station_yearly_max(t),
     "station_yearly_min": lambda t, p, c: reports.station_yearly_min(t),
-    "monthly_count_above": lambda t, p, c: reports.monthly_count_above(t),
+    "monthly_count_above": lambda t, p, c: reports.monthly_count_above(t, times="n_times"),
     "monthly_distinct_values": lambda t, p, c: reports.monthly_distinct_values(t),
-    "station_monthly_mean_above": lambda t, p, c: reports.station_monthly_mean_above(t),
+    "station_monthly_mean_above": lambda t, p, c: reports.station_monthly_mean_above(t, times="n_times"),
     "warm_day_precipitation": lambda t, p, c: reports.warm_day_precipitation(t, _precipitation(p, False)),
     "region_station_monthly_mean": lambda t, p, c: reports.region_station_monthly_mean(_precipitation(p), c),
 }
@@ -97,8 +89,8 @@ DATAFRAME_REPORTS: dict[str, ReportBuilder] = {
 # Reports of the first report job, in their coded readings.
 CLASSIC_REPORTS: dict[str, ReportBuilder] = {
     "yearly_extremes_stacked": lambda t, p, c: reports.yearly_extremes_stacked(t),
-    "monthly_count_above_inclusive": lambda t, p, c: reports.monthly_count_above(t, inclusive=True),
-    "station_monthly_mean": lambda t, p, c: reports.station_monthly_mean(t),
+    "monthly_count_above_inclusive": lambda t, p, c: reports.monthly_count_above(t, inclusive=True, times="n_times"),
+    "station_monthly_mean": lambda t, p, c: reports.station_monthly_mean(t, times="n_times"),
     "warm_or_wet_days": lambda t, p, c: reports.warm_or_wet_days(t, _precipitation(p)),
     "region_station_monthly_mean": lambda t, p, c: reports.region_station_monthly_mean(_precipitation(p), c),
 }
@@ -107,7 +99,7 @@ CLASSIC_REPORTS: dict[str, ReportBuilder] = {
 STATED_REPORTS: dict[str, ReportBuilder] = {
     "yearly_extremes": lambda t, p, c: reports.yearly_extremes(t),
     "monthly_distinct_stations": lambda t, p, c: reports.monthly_distinct_stations(t),
-    "station_monthly_mean": lambda t, p, c: reports.station_monthly_mean(t),
+    "station_monthly_mean": lambda t, p, c: reports.station_monthly_mean(t, times="n_times"),
     "station_extremes_in_band": lambda t, p, c: reports.station_extremes_in_band(t, _precipitation(p)),
     "region_monthly_precipitation": lambda t, p, c: reports.region_monthly_precipitation(_precipitation(p), c),
 }

@@ -68,6 +68,16 @@ def dated_readings(
     return dated.where(in_period("obs_date", years))
 
 
+def distinct_readings(t: DataFrame) -> DataFrame:
+    """``station_id, obs_date, temperature, n_times``: equal readings of a day as one row.
+
+    Every temperature report can be made from it; those that count or average readings take
+    ``times="n_times"``. It grows with stations, days and distinct values, not with readings.
+    Equal numbers are one value, so -0.0 becomes 0.0.
+    """
+    return group_count(t, ["station_id", "obs_date", "temperature"], "n_times")
+
+
 def _calendar(df: DataFrame) -> DataFrame:
     return df.withColumns({"year": F.year("obs_date"), "month": F.month("obs_date")})
 
@@ -134,9 +144,10 @@ def monthly_count_above(
     threshold: float = WARM_THRESHOLD,
     inclusive: bool = False,
     years: tuple[int, int] | None = EXTREMES_YEARS,
+    times: str | None = None,
 ) -> DataFrame:
     """Readings above a threshold per month: ``year, month, n_readings``, by count descending."""
-    out = group_count(_warm(t, threshold, inclusive, years), ["year", "month"], "n_readings")
+    out = group_count(_warm(t, threshold, inclusive, years), ["year", "month"], "n_readings", times)
     return out.orderBy(*sort_spec(["n_readings"], True, ["year", "month"]))
 
 
@@ -181,23 +192,28 @@ def approx_monthly_distinct_values(
 # --- Question 3: monthly means ----------------------------------------------------------
 
 
-def station_monthly_mean(t: DataFrame, years: tuple[int, int] | None = MEAN_YEARS) -> DataFrame:
+def station_monthly_mean(
+    t: DataFrame, years: tuple[int, int] | None = MEAN_YEARS, times: str | None = None
+) -> DataFrame:
     """Mean temperature per station and month: ``year, month, station_id, avg_temperature``.
 
     The mean is the exact sum over the count, so an exact repeat weighs twice. Sorted by
     the mean descending, then year, month, station.
     """
     counted = _calendar(_counted(t, "temperature", years))
-    out = group_mean(counted, ["year", "month", "station_id"], "temperature", "avg_temperature")
+    out = group_mean(counted, ["year", "month", "station_id"], "temperature", "avg_temperature", times)
     return out.orderBy(*sort_spec(["avg_temperature"], True, ["year", "month", "station_id"]))
 
 
 def station_monthly_mean_above(
-    t: DataFrame, threshold: float = WARM_THRESHOLD, years: tuple[int, int] | None = EXTREMES_YEARS
+    t: DataFrame,
+    threshold: float = WARM_THRESHOLD,
+    years: tuple[int, int] | None = EXTREMES_YEARS,
+    times: str | None = None,
 ) -> DataFrame:
     """The monthly station mean over readings above the threshold only."""
     warm = _warm(t, threshold, False, years)
-    out = group_mean(warm, ["year", "month", "station_id"], "temperature", "avg_temperature")
+    out = group_mean(warm, ["year", "month", "station_id"], "temperature", "avg_temperature", times)
     return out.orderBy(*sort_spec(["avg_temperature"], True, ["year", "month", "station_id"]))
 
 

@@ -13,7 +13,6 @@ from climaspark.sources.late_lines import (
     rejected_lines,
 )
 from climaspark.sources.readings import (
-    cached_readings,
     parse_precipitation,
     parse_readings,
     parse_stations,
@@ -34,7 +33,6 @@ __all__ = [
     "SCHEMAS",
     "accepted_lines",
     "classify_lines",
-    "cached_readings",
     "forecast_targets",
     "lines_by_file",
     "new_output_dir",

@@ -6,10 +6,12 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from climaspark.plans import batches as B
 from climaspark.plans import climate_reports as R
 from climaspark.sources.delimited import scan_stations, scan_temperature_text
+from climaspark.sources.sinks import to_text_line
 from climaspark.sources.tables import read_table
 from tests.test_forecast import GOLDEN_PROFILE
 from tests.test_report_edges import STATION_ROWS, TEMPERATURE_ROWS
@@ -22,6 +24,18 @@ def _file_lines(folder):
         return f.read().splitlines()
 
 
+#: Reports that promise no order of their lines.
+UNORDERED = {"warm_day_precipitation", "warm_or_wet_days", "region_station_monthly_mean"}
+
+
+def _report_lines(builders, t, p, c):
+    """Each report's lines, made from every single reading instead of the shared table."""
+    each = R.dated_readings(t, "temperature").withColumn("n_times", F.lit(1))
+    each = each.withColumn("temperature", F.col("temperature") + F.lit(0.0))  # -0.0 is written as 0.0
+    built = {name: build(each, p, c) for name, build in builders.items()}
+    return {name: [r[0] for r in df.select(to_text_line(df)).collect()] for name, df in built.items()}
+
+
 def test_stated_batch_writes_each_report_in_order(spark, sf0001, scratch_dir):
     t = read_table(spark, sf0001, "temperature_obs")
     p = read_table(spark, sf0001, "precipitation_obs")
@@ -29,32 +43,28 @@ def test_stated_batch_writes_each_report_in_order(spark, sf0001, scratch_dir):
     out = os.path.join(scratch_dir, "batch")
     manifest = {r["report"]: r["n_rows"] for r in B.stated_report_batch(spark, t, p, c, out).collect()}
     assert list(manifest) == list(B.STATED_REPORTS)
-    dated = R.dated_readings(t, "temperature")
-    for name, build in B.STATED_REPORTS.items():
-        expected = build(dated, p, c).collect()
-        lines = _file_lines(os.path.join(out, name))
-        assert manifest[name] == len(expected) == len(lines), name
-        first = ";".join("" if v is None else str(v) for v in expected[0]) if expected else None
-        if expected:
-            assert lines[0].split(";")[0] == first.split(";")[0], name
-    extremes = [tuple(r) for r in R.yearly_extremes(dated).collect()]
-    written = [tuple(x.split(";")) for x in _file_lines(os.path.join(out, "yearly_extremes"))]
-    assert [int(w[0]) for w in written] == [e[0] for e in extremes]
+    expected = _report_lines(B.STATED_REPORTS, t, p, c)
+    assert {name: _file_lines(os.path.join(out, name)) for name in expected} == expected
+    assert manifest == {name: len(lines) for name, lines in expected.items()}
     with pytest.raises(Exception):
         B.stated_report_batch(spark, t, p, c, out)
 
 
-def test_dataframe_and_classic_batches_count_their_reports(spark, sf0001, scratch_dir):
+def test_dataframe_and_classic_batches_write_their_reports(spark, sf0001, scratch_dir):
     t = read_table(spark, sf0001, "temperature_obs")
     p = read_table(spark, sf0001, "precipitation_obs")
     c = read_table(spark, sf0001, "county_station_list")
-    dated = R.dated_readings(t, "temperature")
     for run, builders, sub in [
         (B.dataframe_report_batch, B.DATAFRAME_REPORTS, "df"),
         (B.classic_report_batch, B.CLASSIC_REPORTS, "classic"),
     ]:
-        manifest = {r["report"]: r["n_rows"] for r in run(spark, t, p, c, os.path.join(scratch_dir, sub)).collect()}
-        assert manifest == {name: build(dated, p, c).count() for name, build in builders.items()}
+        out = os.path.join(scratch_dir, sub)
+        manifest = {r["report"]: r["n_rows"] for r in run(spark, t, p, c, out).collect()}
+        expected = _report_lines(builders, t, p, c)
+        assert manifest == {name: len(lines) for name, lines in expected.items()}
+        for name, lines in expected.items():
+            written = _file_lines(os.path.join(out, name))
+            assert written == lines or name in UNORDERED and sorted(written) == sorted(lines), name
 
 
 def test_export_text_formats_one_decimal_in_order(spark, sf0001, scratch_dir):
