@@ -11,7 +11,7 @@ grouping keys), so a written file is identical on every run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from climaspark.functions.calendar import in_period, period_bounds
@@ -242,6 +242,22 @@ def station_monthly_anomaly(t: DataFrame, years: tuple[int, int] | None = MEAN_Y
     return out.orderBy(F.desc("anomaly"), "station_id", "year", "month")
 
 
+def station_monthly_trend(t: DataFrame, years: tuple[int, int] | None = MEAN_YEARS) -> DataFrame:
+    """How fast each station warmed or cooled over the period, per calendar month.
+
+    ``station_id, month, n_years, trend_per_decade``: ten times the slope of the least-squares
+    line through the month's yearly means, rounded to six decimals. Every year with readings
+    weighs the same, however many it has; months with a mean in a single year have no trend.
+    """
+    counted = _calendar(_counted(t, "temperature", years))
+    means = group_mean(counted, ["station_id", "month", "year"], "temperature", "_mean")
+    trends = means.groupBy("station_id", "month").agg(
+        F.count(F.lit(1)).alias("n_years"),
+        F.round(10 * F.regr_slope("_mean", "year"), 6).alias("trend_per_decade"),
+    )
+    return trends.where("n_years >= 2")
+
+
 # --- Question 4: warm and wet stations and days -----------------------------------------
 
 
@@ -408,3 +424,22 @@ def readings_with_station(t_raw: DataFrame, stations: DataFrame) -> DataFrame:
     return joined.select(
         "station_id", "station_name", "latitude", "longitude", "obs_date", "obs_time", "temperature"
     )
+
+
+def station_dry_spells(p: DataFrame) -> DataFrame:
+    """The longest dry spell of each station: ``station_id, first_date, last_date, n_days``.
+
+    A day is dry if it has precipitation readings and none is above zero. A spell is a run of
+    dry days on consecutive dates, so a day without readings ends it; of equally long spells
+    the earliest counts. Readings are reduced to station-days before anything is ordered.
+    """
+    days = group_max(p, ["station_id", "obs_date"], "precipitation", "_most")
+    place = F.row_number().over(Window.partitionBy("station_id").orderBy("obs_date"))
+    # Consecutive dates lie equally far from their place in the station's list of dry days.
+    dry = days.where("_most <= 0").withColumn("_start", F.date_sub("obs_date", place))
+    spells = dry.groupBy("station_id", "_start").agg(
+        F.min("obs_date").alias("first_date"), F.max("obs_date").alias("last_date"), F.count(F.lit(1)).alias("n_days")
+    )
+    longest_first = F.struct("n_days", -F.unix_date("first_date"))
+    longest = F.max_by(F.struct("first_date", "last_date", "n_days"), longest_first)
+    return spells.groupBy("station_id").agg(longest.alias("_s")).select("station_id", "_s.*")

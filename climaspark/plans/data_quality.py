@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from climaspark.functions.exact import exact_mean
 from climaspark.functions.validity import is_valid_date, is_valid_time, valid_date, valid_time, valid_timestamp_ntz
 from climaspark.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast, exclude_stations
 from climaspark.operators.ordering import union_all
@@ -183,3 +184,22 @@ def check_unique_stations(stations: DataFrame) -> None:
     if dupes:
         ids = ", ".join(str(r["station_id"]) for r in dupes)
         raise DuplicateStationError(f"station ids occur more than once: {ids}")
+
+
+def suspect_temperature_readings(temperature_raw: DataFrame, deviations: float = 5.0) -> DataFrame:
+    """Readings too far from what is usual in their calendar month to be believed.
+
+    A reading is suspect if it differs from the mean of all readings of that calendar month by
+    more than ``deviations`` of their sample standard deviations.
+    ``station_id, obs_date, obs_time, temperature, quality, month_mean, month_stddev``.
+
+    The statistics are twelve rows, so they are broadcast to a second scan of the readings.
+    """
+    dated = temperature_raw.where(F.col("temperature").isNotNull()).withColumn("obs_date", valid_date("obs_date"))
+    counted = dated.where(F.col("obs_date").isNotNull()).withColumn("_month", F.month("obs_date"))
+    usual = counted.groupBy("_month").agg(
+        exact_mean("temperature").alias("month_mean"), F.stddev_samp("temperature").alias("month_stddev")
+    )
+    distance = F.abs(F.col("temperature") - F.col("month_mean"))
+    suspect = counted.join(F.broadcast(usual), "_month").where(distance > deviations * F.col("month_stddev"))
+    return suspect.select("station_id", "obs_date", "obs_time", "temperature", "quality", "month_mean", "month_stddev")

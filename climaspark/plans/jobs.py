@@ -135,6 +135,12 @@ def station_monthly_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.station_monthly_anomaly(_temperature(spark, tables_dir, years), years)
 
 
+def station_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How fast each station warmed or cooled 1960-2014, per calendar month, in degrees a decade."""
+    years = reports.MEAN_YEARS
+    return reports.station_monthly_trend(_temperature(spark, tables_dir, years), years)
+
+
 # --- Question 4 ---------------------------------------------------------------------------
 
 
@@ -197,6 +203,11 @@ def station_monthly_precipitation(spark: SparkSession, tables_dir: str) -> DataF
     return reports.station_monthly_precipitation(_precipitation(spark, tables_dir))
 
 
+def station_dry_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The longest run of consecutive days without precipitation at each station."""
+    return reports.station_dry_spells(_precipitation(spark, tables_dir))
+
+
 def station_day_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Temperature extremes and precipitation total for every station-day in either table."""
     return reports.station_day_alignment(_temperature(spark, tables_dir), _precipitation(spark, tables_dir))
@@ -262,6 +273,11 @@ def conflicting_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.conflicting_readings(read_table(spark, tables_dir, "temperature_obs"))
 
 
+def suspect_temperature_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Temperatures over five standard deviations from the mean of their calendar month."""
+    return quality.suspect_temperature_readings(read_table(spark, tables_dir, "temperature_obs"))
+
+
 def reading_validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bad dates, bad times, missing values and repeated rows per table and station."""
     return quality.reading_validation_summary(
@@ -332,6 +348,28 @@ def merge_late_temperature_lines(spark: SparkSession, tables_dir: str) -> DataFr
     return write_table(merged, new_output_dir(spark, "temperature_readings_merged"))
 
 
+def monthly_mean_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station monthly means before and after the late lines that change them."""
+    return late.monthly_mean_revisions(
+        read_table(spark, tables_dir, "temperature_obs"), read_table(spark, tables_dir, "reading_lines")
+    )
+
+
+def refresh_reading_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes one clean table of all usable readings, late ones merged in, and returns it.
+
+    Unusable rows and lines are written beside it, in ``set_aside``, each with its reason.
+    """
+    sorted_out = late.sort_out_readings(
+        read_table(spark, tables_dir, "temperature_obs"),
+        read_table(spark, tables_dir, "reading_lines"),
+        read_table(spark, tables_dir, "station_registry"),
+    )
+    store = new_output_dir(spark, "reading_store")
+    write_table(sorted_out.where("reason is not null"), f"{store}/set_aside")
+    return write_table(late.stored_readings(sorted_out), f"{store}/readings")
+
+
 # --- Kernel forecast ----------------------------------------------------------------------
 
 

@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from climaspark.sources.late_lines import clean_line
 from climaspark.sources.tables import PRECIPITATION_OBS, STATIONS, TEMPERATURE_OBS
 
 TEMPERATURE_FIELDS = tuple(TEMPERATURE_OBS.fieldNames())
 PRECIPITATION_FIELDS = tuple(PRECIPITATION_OBS.fieldNames())
 STATION_FIELDS = tuple(STATIONS.fieldNames())
+LATE_FIELDS = ("station_number", "date", "time", "temperature", "quality")
 
 
 def scan_delimited_text(
@@ -28,17 +30,21 @@ def scan_delimited_text(
     fields: Sequence[str],
     sep: str = ";",
     min_partitions: int | None = None,
+    folder_fields: Sequence[str] = (),
 ) -> DataFrame:
     """Reads lines, splits them on ``sep`` and keeps the first ``len(fields)`` fields as text.
 
-    A missing field is null. With ``min_partitions`` the lines are spread over at least
-    that many partitions before any further work.
+    A missing field is null. A leading byte-order mark and trailing carriage returns are no
+    part of a line. ``folder_fields`` name text columns that come first and are read from the
+    names of the folders (``<name>=<value>``) that the files lie in. With ``min_partitions``
+    the lines are spread over at least that many partitions before any further work.
     """
-    lines = spark.read.text(path)
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in ("value", *folder_fields)])
+    lines = spark.read.schema(schema).text(path, lineSep="\n")
     if min_partitions is not None and min_partitions > 0:
         lines = lines.repartition(min_partitions)
-    parts = F.split(F.col("value"), _literal_pattern(sep), -1)
-    return lines.select(*[F.get(parts, i).alias(name) for i, name in enumerate(fields)])
+    parts = F.split(clean_line(F.col("value")), _literal_pattern(sep), -1)
+    return lines.select(*folder_fields, *[F.get(parts, i).alias(name) for i, name in enumerate(fields)])
 
 
 def _literal_pattern(sep: str) -> str:
@@ -102,3 +108,12 @@ def scan_precipitation_text(spark: SparkSession, path: str, sep: str = ";") -> D
 def scan_stations(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     """The eight-column station file: ``station_id, station_name, ..., elevation``."""
     return scan_csv_schema(spark, path, STATIONS, sep)
+
+
+def land_reading_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of late temperature files as delivered: its file and its five fields as text.
+
+    The files lie in folders named ``file_name=<name>``. Headers, empty, malformed and repeated
+    lines all stay, so nothing is lost before the lines are checked.
+    """
+    return scan_delimited_text(spark, path, LATE_FIELDS, folder_fields=["file_name"])

@@ -15,6 +15,8 @@ runs as one narrow stage over any number of files.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,17 +40,19 @@ def clean_line(line: Column) -> Column:
     return F.regexp_replace(no_bom, "\r+\\z", "")
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Adds ``status``, ``reason`` and typed reading columns to ``line_id, file_name, line``.
 
     Typed columns (``station_id, obs_date, obs_time, temperature, quality``) are filled
-    for accepted lines only. ``reason`` is null unless the line is rejected.
+    for accepted lines only. ``reason`` is null unless the line is rejected. Columns named in
+    ``carried`` come along unchanged.
     """
     cleaned = clean_line(F.col("line"))
     parts = F.transform(F.split(cleaned, ";", -1), lambda x: F.trim(x))
     staged = lines.select(
         "line_id",
         "file_name",
+        *carried,
         cleaned.alias("_clean"),
         parts.alias("_f"),
     )
@@ -73,6 +77,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return staged.select(
         "line_id",
         "file_name",
+        *carried,
         status.alias("status"),
         F.when(status == REJECTED, reason).alias("reason"),
         F.when(accepted, station).alias("station_id"),
