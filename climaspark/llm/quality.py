@@ -1,9 +1,9 @@
 """A quality classifier: logistic regression on hashed word n-grams.
 
 Texts are cut into words and runs of marks, and each of these and each adjacent pair is hashed
-to a weight; a word that follows itself is one n-gram, whichever word it is. Weights are learned one labelled document at a time with follow-the-regularised-
-leader steps, which keep the weights of uninformative n-grams at exactly zero. A score is a
-sparse dot product.
+to a weight; a word that follows itself is one n-gram, whichever word it is. Weights are
+learned one labelled document at a time with follow-the-regularised-leader steps, which keep the
+weights of uninformative n-grams at exactly zero. A score is a sparse dot product.
 """
 
 from __future__ import annotations
@@ -70,16 +70,18 @@ def ftrl(
     return weights(slice(None)).astype(np.float32)
 
 
-def train(labelled: DataFrame, max_rows: int = 8000, bits: int = 18) -> np.ndarray:
-    """Learns weights from ``text`` and ``label`` (0 or 1) of at most ``max_rows`` rows.
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", max_rows: int = 8000, bits: int = 18) -> np.ndarray:
+    """Learns weights from the texts of ``docs`` whose ``label`` in ``labels`` is 0 or 1.
 
-    The rows of smallest hash of their text are taken, and one task learns from them. Repeated
-    rows teach once, so a text that fills a large share of the table adds one row to that task.
-    Rows with a null label teach nothing; without any labelled rows every weight is zero.
+    At most ``max_rows`` texts, those of smallest hash, are taken, and one task learns from them.
+    Repeated texts teach once, so one that fills a large share of the table adds one row to that
+    task. Other labels teach nothing; without any labelled texts every weight is zero.
     """
-    chosen = labelled.where("label in (0, 1)").select(F.xxhash64("text").alias("at"), "text", "label")
-    # The cut-off comes from hashes alone, so no text is sorted.
-    cut = chosen.select("at").distinct().orderBy("at").limit(max_rows).agg(F.max("at")).first()[0]
+    texts = docs.select(id_col, "text", F.xxhash64("text").alias("at"))
+    # Ids and hashes meet the labels; texts only join the few hashes that were chosen.
+    known = texts.select(id_col, "at").join(labels.where("label in (0, 1)").select(id_col, "label").distinct(), id_col)
+    known = known.select("at", "label").distinct()
+    cut = known.select("at").distinct().orderBy("at").limit(max_rows).agg(F.max("at")).first()[0]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = sorted((r for b in batches for r in zip(*(c.to_pylist() for c in b.columns))), key=lambda r: (r[0], r[2]))
@@ -89,7 +91,10 @@ def train(labelled: DataFrame, max_rows: int = 8000, bits: int = 18) -> np.ndarr
 
     if cut is None:
         return np.zeros((1 << bits) + 1, np.float32)
-    found = chosen.where(F.col("at") <= cut).distinct().repartition(1).mapInArrow(run, "weights binary").first()
+    # At most two labels for each of max_rows hashes.
+    taken = F.broadcast(known.where(F.col("at") <= cut))
+    chosen = texts.where(F.col("at") <= cut).join(taken, "at").select("at", "text", "label").distinct()
+    found = chosen.repartition(1).mapInArrow(run, "weights binary").first()
     return np.frombuffer(found["weights"], np.float32)
 
 

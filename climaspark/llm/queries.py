@@ -92,7 +92,7 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     """The probability that each document is of good quality."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text", held_out(F.col("doc_id")).alias("held_out"))
     labels = read_table(spark, tables, "labels").select("doc_id", F.col("quality").alias("label"))
-    weights = quality.train(docs.where("not held_out").join(labels, "doc_id"))
+    weights = quality.train(docs.where("not held_out"), labels)
     scored = quality.score(docs, weights)
     return scored.select("doc_id", "held_out", "score", F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted"))
 

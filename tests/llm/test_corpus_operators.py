@@ -176,13 +176,14 @@ def test_quality_is_learned(spark):
     rnd = random.Random(4)
     made = [(made_up_text(rnd, 50), 1) for _ in range(150)] + [(made_up_text(rnd, 50).replace(" ", "!! "), 0) for _ in range(150)]
     df = spark.createDataFrame([(i, t, y) for i, (t, y) in enumerate(made)] + [(900, None, None), (901, "", None)], "id int, text string, label int")
-    scored = quality.score(df, quality.train(df.where("id % 2 = 0"))).collect()
+    scored = quality.score(df, quality.train(df.where("id % 2 = 0"), df, "id")).collect()
     assert all(0 <= r.score <= 1 for r in scored)
     right = [(r.score >= 0.5) == (r.label == 1) for r in scored if r.id % 2 and r.label is not None]
     assert np.mean(right) > 0.95
-    assert not quality.train(df.limit(0)).any()
+    assert not quality.train(df.limit(0), df, "id").any()
     often = df.where("id = 2").withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(500)))).drop("copy")
-    assert (quality.train(df.union(often), max_rows=100) == quality.train(df, max_rows=100)).all()
+    more = df.union(often)
+    assert (quality.train(more, more, "id", max_rows=100) == quality.train(df, df, "id", max_rows=100)).all()
 
 
 def test_languages_are_told_apart(spark):
