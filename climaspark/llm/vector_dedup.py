@@ -151,8 +151,9 @@ def linked_vectors(
                 linked = np.einsum("ij,ij->i", vector[i], vector[j]) >= min_cosine
                 i, j = i[linked], j[linked]
                 np.add.at(links, i, copies[j])
-                # The other side counts this link in the searcher's own list, if it looks there.
-                unseen = ~member[i] & ~(lists[j] == lists[i, :1]).any(1)
+                # The other side counts this link in the searcher's own list, if it looks there. It
+                # does not where that is this list: then it lies in an earlier part, and stays there.
+                unseen = ~member[i] & ((lists[i, 0] == shard) | ~(lists[j] == lists[i, :1]).any(1))
                 np.add.at(links, j[unseen], copies[i[unseen]])
                 label = local_labels(label[i], label[j], len(node))[label]
         found = np.flatnonzero((links > 0) | (label != np.arange(len(node))))

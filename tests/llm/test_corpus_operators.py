@@ -120,6 +120,18 @@ def test_similar_vectors(spark):
     assert vector_dedup.near_duplicates(df.limit(0)).collect() == []
 
 
+def test_links_across_the_parts_of_split_lists_count_on_both_sides(spark):
+    rnd = np.random.default_rng(8)
+    base = rnd.normal(size=(60, 16))
+    vectors = np.repeat(base, 5, 0) + rnd.normal(size=(300, 16)) * 0.2
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    links = (unit @ unit.T >= 0.9).sum(1) - 1
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    # Four lists of about 75 vectors, all searched by every vector, in parts of at most 16.
+    found = vector_dedup.near_duplicates(df, list_members=2, sample_rows=32).collect()
+    assert links.sum() > 600 and {r.vec_id: r.n_links for r in found} == dict(enumerate(links))
+
+
 def test_contaminated_words(spark, docs, rows):
     items = [(1, rows[60][1]), (2, rows[3][1]), (3, "River, STONE"), (None, rows[10][1]), (4, None), (5, "--")]
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
