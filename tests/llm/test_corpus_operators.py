@@ -227,6 +227,29 @@ def test_page_texts(spark):
     assert got[6] == "it's so"
 
 
+@pytest.mark.parametrize("wrapper", [
+    '<div class="layout has-sidebar">', "<div class=no-sidebar>", '<div id="content-sidebar-wrap">', '<div class="post has-comments">',
+    '<div class="post category-social">',
+])
+def test_layout_names_do_not_hide_the_text(wrapper):
+    text = "<h1>Title</h1><p>" + "word " * 40 + "</p>"
+    aside = '<div class="sidebar"><p>Aside</p></div><div class="comments"><p>Nice!</p></div>'
+    assert html_text.main_text(f"{wrapper}{text}{aside}</div>") == "Title\n" + ("word " * 40).strip()
+    assert html_text.main_text(f"{wrapper}<article>{text}</article>{aside}</div>") == "Title\n" + ("word " * 40).strip()
+
+
+@pytest.mark.parametrize("around", ["<div class=sidebar-right>", "<form>", "<main><h1>Site</h1><div class=menu>", "<div class=comments>"])
+def test_what_holds_the_article_is_no_aside(around):
+    # The comment is made up for the test.
+    page = around + "<article><div class=entry-header><h1>Title</h1></div><p>Some text.</p></article><div class=comments><article>Nice!</article></div>"
+    assert html_text.main_text(page).endswith("Title\nSome text.")
+
+
+def test_articles_in_comments_are_not_the_pages():
+    page = "<div><h1>Title</h1><p>Short news.</p></div><div id=comments><article>" + "I think so too. " * 20 + "</article></div>"
+    assert html_text.main_text(page) == "Title\nShort news."
+
+
 def test_url_rules_and_verdicts(spark):
     urls = ["http://A.example.com/en/1", "https://x.www.example.com/en/?q", "http://b.net/es/", "http://b.net/de/", "http://com", None, "none", "x://c.com/a#/b"]
     df = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
