@@ -250,6 +250,13 @@ def test_articles_in_comments_are_not_the_pages():
     assert html_text.main_text(page) == "Title\nShort news."
 
 
+def test_nested_tags_and_a_menu_do_not_part_short_text_from_the_rest():
+    menu = "<ul class=share>" + "<li>Site</li>" * 5 + "</ul>"
+    long = ("word " * 40).strip()
+    page = f"<div><div><h1>Title</h1></div></div><div><div><p>{long}</p></div></div>{menu}<div><div><div><p>End.</p></div></div></div>"
+    assert html_text.main_text(page) == f"Title\n{long}\nEnd."
+
+
 def test_url_rules_and_verdicts(spark):
     urls = ["http://A.example.com/en/1", "https://x.www.example.com/en/?q", "http://b.net/es/", "http://b.net/de/", "http://com", None, "none", "x://c.com/a#/b"]
     df = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
