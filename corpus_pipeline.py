@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Each stage works on what the one before kept, and its result is written as Parquet and read
-again, so a stage can be checked or repeated by itself.
+again, so a stage can be checked or repeated by itself. Stages tell rows apart by all their
+columns, so documents without an id, or with one that others have too, are judged each.
 """
 
 from __future__ import annotations
@@ -12,11 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climaspark.llm import decontamination, language_id, packing, simhash_dedup, suffix_dedup
+from climaspark.llm.components import checkpointed
 from climaspark.llm.queries import held_out, tokenizer_path
+from climaspark.operators.joins import bounded_broadcast
 from climaspark.sources.sinks import new_output_dir
 from climaspark.sources.tables import read_table
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row``, a 64-bit hash that equal rows share."""
+    return docs.withColumn("row", F.xxhash64(*docs.columns, F.array(*[F.isnull(c) for c in docs.columns])))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drops documents whose text is in no known language."""
     model = language_id.train(docs.where(~held_out(F.col("doc_id"))))
@@ -25,9 +33,17 @@ def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keeps the document of smallest id from each group of near-duplicates."""
-    found = simhash_dedup.near_duplicates(docs)
-    return docs.join(found.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Keeps one row from each group of near-duplicates: that of smallest id, or one without an
+    id if none has any."""
+    keyed = with_row_key(docs)
+    found = simhash_dedup.near_duplicates(keyed, "row").groupBy(F.col("doc_id").alias("row"), "component_id")
+    ids = keyed.select("row", "doc_id").distinct().join(found.agg(F.count("*").alias("copies")), "row")
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row", "copies")).alias("first")
+    kept = checkpointed(ids.groupBy("component_id").agg(first).select("first.row", "first.copies"))
+    single = keyed.join(kept.where("copies = 1"), "row", "left_semi")
+    # Equal rows share their key, so here all but one of them must go.
+    repeated = keyed.join(bounded_broadcast(kept.where("copies > 1")), "row", "left_semi").distinct()
+    return single.union(repeated).select(*docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -42,8 +58,9 @@ def without_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFr
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drops documents that hold passages of the benchmark."""
-    found = decontamination.find_contamination(docs, read_table(spark, tables, "benchmark"))
-    return docs.join(found.where("size(hits) = 0").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    keyed = with_row_key(docs)
+    found = decontamination.find_contamination(keyed, read_table(spark, tables, "benchmark"), "row")
+    return keyed.join(found.where("size(hits) = 0").select("row"), "row", "left_semi").select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

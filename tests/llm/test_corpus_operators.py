@@ -272,3 +272,17 @@ def test_pipeline_keeps_whole_documents_of_the_smallest_tables(spark, sf0001):
     packed = corpus_pipeline.run(spark, sf0001)
     tokens = packed.groupBy("doc_id").agg(F.sum("length").alias("n"), F.first("doc_tokens").alias("all"))
     assert tokens.count() > 100 and tokens.where("n != all").count() == 0
+
+
+def test_pipeline_keeps_one_of_repeated_rows_and_rows_without_id(spark, scratch_dir):
+    rnd = random.Random(12)
+    texts = [made_up_text(rnd, 150) for _ in range(24)]
+    rows = [(i, t, "en", "s", len(t)) for i, t in enumerate(texts[:20])]
+    rows += [rows[3], rows[3], (None, texts[20], "en", "s", None), (None, texts[21], "en", "s", None), (None, texts[21], "en", "s", None)]
+    # Two texts under one id, of which only the second holds a passage of the benchmark.
+    rows += [(30, texts[22], "en", "s", None), (30, texts[23], "en", "s", None)]
+    spark.createDataFrame(rows, DOCS).write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.createDataFrame([(1, texts[23])], "item_id bigint, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    got = corpus_pipeline.run(spark, scratch_dir).groupBy("doc_id").agg(F.sum("length").alias("n")).collect()
+    size = [len(word_tokenizer(tokenizer_path()).ids(t)) // 4 + 1 for t in texts]
+    assert {r.doc_id: r.n for r in got} == dict(enumerate(size[:20])) | {None: size[20] + size[21], 30: size[22]}
