@@ -25,6 +25,8 @@ LETTER = re.compile(r"[^\W\d_]")
 #: ASCII letters in lower case, everything else in ASCII a space, the rest unchanged.
 FOLD = bytes(ord(chr(c).lower()) if chr(c).isalpha() else 32 for c in range(128)) + bytes(range(128, 256))
 BYTES_AT_ONCE = 1 << 20
+#: So many training texts at least, nearest in size, tell how far away texts of a size are.
+TEXTS_OF_A_SIZE = 20
 
 
 def piece_counts(text: str) -> np.ndarray:
@@ -76,8 +78,10 @@ def train(labelled: DataFrame, max_texts: int = 500, centroids: int = 4, slack:
     """Learns from ``text`` and ``lang`` of at most ``max_texts`` rows of each language.
 
     The rows of smallest hash of their text are taken, repeated ones once, so what reaches the
-    driver is bounded; null languages and texts without letters teach nothing. A text is rejected later if its cosine is below ``slack`` times the smallest
-    that training texts of its size or shorter have. Languages without usable rows are unknown.
+    driver is bounded; null languages and texts without letters teach nothing. A text is rejected
+    later if its cosine is below ``slack`` times what all but a twentieth of the training texts of
+    its size or longer reach, so a few junk texts don't open the door to any text. Languages
+    without usable rows are unknown.
     """
     texts = labelled.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("at"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("at"))
@@ -105,10 +109,13 @@ def train(labelled: DataFrame, max_texts: int = 500, centroids: int = 4, slack:
     sizes = np.array([int(n).bit_length() for n in counts.sum(1)])
     cosines = (vectors @ model.centroids.T).max(1)
     # From long texts down: a shorter text may be as far away as any longer one.
-    smallest = [cosines[sizes >= 10].min(initial=1) if (sizes >= 10).any() else cosines.min()]
-    for size in range(9, -1, -1):
-        smallest.append(min(smallest[-1], cosines[sizes == size].min(initial=1)) * (1 if (sizes == size).any() else 0.7))
-    model.least = slack * np.array(smallest[::-1])
+    usual = [1.0]
+    for size in range(sizes.max(), -1, -1):
+        away = np.abs(sizes - size)
+        some = away <= np.sort(away)[: TEXTS_OF_A_SIZE][-1]
+        low = min(usual[-1], np.quantile(cosines[some], 0.05))
+        usual.append(low * (1 if size >= 10 or (sizes == size).any() else 0.7))
+    model.least = slack * np.array(usual[:0:-1])
     return model
 
 

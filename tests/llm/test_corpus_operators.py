@@ -213,6 +213,18 @@ def test_languages_are_told_apart(spark):
     assert (repeated.centroids == model.centroids).all() and (repeated.least == model.least).all()
 
 
+def test_texts_in_no_learned_language_are_rejected(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").where("lang is not null and n_chars > 200")
+    model = language_id.train(docs.where("doc_id % 4 != 2"))
+    rnd = random.Random(9)
+    letters = "".join(rnd.choices("abcdefghijklmnopqrstuvwxyz     ", k=4000))
+    finnish = "Tänä aamuna lähdimme kotoa ja kävelimme joelle, jossa veneet jo odottivat meitä. "
+    russian = "Сегодня утром мы вышли из дома и пошли к реке, где уже стояли лодки. "
+    assert [model.predict(text)[2] for text in (letters, finnish * 5, russian * 5)] == [True] * 3
+    found = language_id.identify(docs.where("doc_id % 4 = 2"), model)
+    assert found.count() > 100 and found.where("language.rejected").count() == 0
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><nav><a href=/>Home</a></nav><div class="ad">Buy</div>
 <article><h1>A &amp; B</h1><p>First   <b>part</b>.<br>More.<p>Short.<div class="cookie-notice">No</div><p>Last</p></article>
 <div id=comments><p>Nice!</div><script>var t="<p>x</p>";</script><footer>&copy; me</footer></body>"""
