@@ -68,10 +68,25 @@ def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, tables: str) -> DataFrame:
-    """Documents and tokens by source and language, after all documents came in as one batch."""
+    """Documents and tokens by source and language, after all documents came in over several batches.
+
+    A sixteenth of them come as drafts first, cut to half their text, and are revised later. The
+    revision is delivered twice and counts once.
+    """
     store = new_output_dir(spark, "token_totals")
-    changes = token_rollup.signed_changes(inserted=read_table(spark, tables, "documents"))
-    token_rollup.commit(changes, store, "documents", tokenizer_path(), TOKENIZER)
+    docs = read_table(spark, tables, "documents")
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(16))
+    revised = docs.where(part == 0)
+    drafts = revised.withColumn("text", F.expr("left(text, cast(length(text) / 2 as int))"))
+    revision = token_rollup.signed_changes(inserted=revised, deleted=drafts)
+    for batch, changes in (
+        ("drafts", token_rollup.signed_changes(inserted=drafts)),
+        ("first half", token_rollup.signed_changes(inserted=docs.where((part > 0) & (part < 8)))),
+        ("second half", token_rollup.signed_changes(inserted=docs.where(part >= 8))),
+        ("revision", revision),
+        ("revision", revision),
+    ):
+        token_rollup.commit(changes, store, batch, tokenizer_path(), TOKENIZER)
     return token_rollup.totals(spark, store)
 
 

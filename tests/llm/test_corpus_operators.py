@@ -16,7 +16,7 @@ from climaspark.llm import (
     components, decontamination, html_text, language_id, packing, quality, simhash_dedup, suffix_dedup,
     token_rollup, url_filter, vector_dedup,
 )
-from climaspark.llm.queries import SITE_RULES, tokenizer_path
+from climaspark.llm.queries import SITE_RULES, TOKENIZER, token_totals, tokenizer_path
 from climaspark.llm.tokens import word_tokenizer
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -184,6 +184,16 @@ def test_token_totals_follow_changes_once(spark, docs, scratch_dir):
     assert {r[:2]: r[3:] for r in token_rollup.totals(spark, scratch_dir).collect()} == {("s", "en"): before["s", "en"]}
 
 
+def test_token_totals_of_a_table_come_from_revised_and_repeated_batches(spark, sf0001, scratch_dir, monkeypatch):
+    commit, done = token_rollup.commit, []
+    monkeypatch.setattr(token_rollup, "commit", lambda *a: done.append(commit(*a)))
+    got = token_totals(spark, sf0001).collect()
+    assert done == [True] * 4 + [False]
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    commit(token_rollup.signed_changes(inserted=docs), scratch_dir, "all", tokenizer_path(), TOKENIZER)
+    assert sorted(map(str, got)) == sorted(map(str, token_rollup.totals(spark, scratch_dir).collect()))
+
+
 def test_quality_is_learned(spark):
     rnd = random.Random(4)
     made = [(made_up_text(rnd, 50), 1) for _ in range(150)] + [(made_up_text(rnd, 50).replace(" ", "!! "), 0) for _ in range(150)]
