@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 
 from climaspark.llm import (
     decontamination,
+    hard_negatives,
     html_text,
     language_id,
     packing,
     quality,
     simhash_dedup,
     suffix_dedup,
+    token_alignment,
     token_rollup,
+    toxicity,
     url_filter,
     vector_dedup,
 )
@@ -35,16 +38,18 @@ SITE_RULES = [
     url_filter.Rule("net", "/fr/", "block"),
 ]
 TOKENIZER = "word_bpe_49k.json"
+#: The two tokenizers whose tokens are aligned.
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
-def tokenizer_path(folder: str | None = None) -> str:
-    """The tokenizer's file in ``folder``, or in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(folder: str | None = None, file: str = TOKENIZER) -> str:
+    """A tokenizer's file in ``folder``, or in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], file)
 
 
-def held_out(doc_id: Column) -> Column:
-    """Whether a document belongs to the quarter that no classifier learns from."""
-    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
+def held_out(doc_id: Column, parts: int = 4, part: int = 2) -> Column:
+    """Whether a document belongs to the one of some equal parts that a classifier does not learn from."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % parts == part, F.lit(False))
 
 
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
@@ -144,3 +149,32 @@ def page_texts(spark: SparkSession, tables: str) -> DataFrame:
     """The article text of each web page."""
     pages = html_text.extract(read_table(spark, tables, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def mined_negatives(spark: SparkSession, tables: str) -> DataFrame:
+    """Hard negatives for each hundredth embedding and its five best positives.
+
+    The label of every seventh vector is one class off, so that the search does not only meet
+    labels that agree with the vectors' clusters.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, tables, "embeddings").withColumn("label", moved)
+    return hard_negatives.mine(vectors, F.col("vec_id") % 100 == 0)
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """The probability that each document is toxic, and its worst sentences."""
+    docs = read_table(spark, tables, "documents")
+    docs = docs.select("doc_id", "text", held_out(F.col("doc_id"), 3, 1).alias("held_out"))
+    labels = read_table(spark, tables, "labels").select("doc_id", F.col("toxic").alias("label"))
+    scored = toxicity.score(docs, toxicity.train(docs.where("not held_out"), labels))
+    predicted = F.when(F.col("toxicity.score") >= 0.7, 1).otherwise(0)
+    return scored.select("doc_id", "held_out", "toxicity.score", predicted.alias("predicted"), "toxicity.sentences")
+
+
+def aligned_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in each document."""
+    first, second = (tokenizer_path(file=file) for file in ALIGNED_TOKENIZERS)
+    found = token_alignment.align(read_table(spark, tables, "documents"), first, second)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")
