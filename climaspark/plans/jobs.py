@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from climaspark.plans import climate_reports as reports
+from climaspark.plans import backtest
 from climaspark.plans import batches
 from climaspark.plans import data_quality as quality
 from climaspark.plans import forecast
 from climaspark.plans import late_readings as late
+from climaspark.plans import station_series as series
 from climaspark.sources import late_lines
 from climaspark.sources.readings import (
     MalformedReadingError,
@@ -439,6 +441,27 @@ def nearest_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors of both forecasts on the requests' days, for 27 choices of bandwidths."""
+    names = ("temperature_obs", "station_registry", "forecast_requests")
+    return backtest.forecast_backtest(*(read_table(spark, tables_dir, name) for name in names))
+
+
+# --- The course of each station -----------------------------------------------------------
+
+
+def temperature_at_rain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest temperature before each reading with precipitation, to tell snow from rain."""
+    names = ("temperature_obs", "precipitation_obs")
+    return series.temperature_at_rain(*(read_table(spark, tables_dir, name) for name in names))
+
+
+def station_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each station in service delivered nothing."""
+    names = ("station_registry", "temperature_obs", "precipitation_obs")
+    return series.station_outages(*(read_table(spark, tables_dir, name) for name in names))
+
+
 # --- Report batches -----------------------------------------------------------------------
 
 

@@ -11,7 +11,7 @@ from climaspark.plans import jobs, sql_names
 from tests.oracle import assert_same_rows
 
 # Pair-level outputs are large on the odd tables; they run at the smallest scale only.
-SMALL_SCALE_ONLY = {"kernel_weights", "forecast_station_map", "forecast_day_profile"}
+SMALL_SCALE_ONLY = {"kernel_weights", "forecast_station_map", "forecast_day_profile", "forecast_backtest"}
 
 
 @pytest.mark.parametrize("name", sql_names())
