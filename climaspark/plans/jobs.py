@@ -16,6 +16,7 @@ from climaspark.plans import data_quality as quality
 from climaspark.plans import forecast
 from climaspark.plans import late_readings as late
 from climaspark.plans import station_series as series
+from climaspark.plans.reading_history import ReadingHistory
 from climaspark.sources import late_lines
 from climaspark.sources.readings import (
     MalformedReadingError,
@@ -372,6 +373,17 @@ def refresh_reading_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(late.stored_readings(sorted_out), f"{store}/readings")
 
 
+def reading_store_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reading that the store ever held, and in which versions; each late file adds one."""
+    stations = read_table(spark, tables_dir, "station_registry")
+    store = ReadingHistory.create(
+        new_output_dir(spark, "reading_history"), read_table(spark, tables_dir, "temperature_obs"), stations
+    )
+    store.add_files(read_table(spark, tables_dir, "reading_lines"), stations)
+    store.compact()
+    return store.history()
+
+
 # --- Kernel forecast ----------------------------------------------------------------------
 
 
