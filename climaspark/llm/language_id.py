@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 BITS = 12
-LETTER = re.compile(r"[^\W\d_]")
+#: Letters, and numbers such as "½" that are none.
+LIKE_LETTER = re.compile(r"[^\W\d_]")
 #: ASCII letters in lower case, everything else in ASCII a space, the rest unchanged.
 FOLD = bytes(ord(chr(c).lower()) if chr(c).isalpha() else 32 for c in range(128)) + bytes(range(128, 256))
 BYTES_AT_ONCE = 1 << 20
@@ -29,6 +30,10 @@ BYTES_AT_ONCE = 1 << 20
 TEXTS_OF_A_SIZE = 20
 
 
+def has_letter(text: str) -> bool:
+    return any(found[0].isalpha() for found in LIKE_LETTER.finditer(text))
+
+
 def piece_counts(text: str) -> np.ndarray:
     """How often each hashed three-byte piece occurs in a whole text, words apart by one space."""
     content = b" " + b" ".join(text.lower().encode("utf-8", "surrogatepass").translate(FOLD).split()) + b" "
@@ -55,7 +60,7 @@ class Model:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, cosine from 0 to 1, and whether the text is rejected."""
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not has_letter(text):
             return UNKNOWN, 0.0, True
         counts = piece_counts(text)
         cosines = self.centroids @ self.vectors(counts).astype(np.float32)
@@ -91,7 +96,7 @@ def train(labelled: DataFrame, max_texts: int = 500, centroids: int = 4, slack:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
-                if LETTER.search(text):
+                if has_letter(text):
                     counts = piece_counts(text).astype(np.float32).tobytes()
                     yield pa.record_batch([pa.array([lang]), pa.array([counts], pa.binary())], ["lang", "counts"])
 

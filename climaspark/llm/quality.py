@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import islice
 from zlib import crc32
 
 import numpy as np
@@ -27,7 +28,7 @@ def feature_chunks(text: str | None, bits: int) -> Iterator[np.ndarray]:
     content = (text or "").encode("utf-8", "surrogatepass")
     pieces = map(crc32, PIECES.findall(content))
     last = np.zeros(1, np.uint64)
-    while len(single := np.fromiter((h for h, _ in zip(pieces, range(PIECES_AT_ONCE))), np.uint64)):
+    while len(single := np.fromiter(islice(pieces, PIECES_AT_ONCE), np.uint64)):
         before = np.concatenate([last, single[:-1]])
         pairs = (np.where(before == single, np.uint64(1), before * PAIR + single)) * PAIR
         yield (np.concatenate([single * PAIR, pairs]) >> np.uint64(64 - bits)).astype(np.int64)

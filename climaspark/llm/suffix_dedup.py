@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ANCHOR = 32
@@ -277,7 +277,23 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     return ranges.mapInArrow(merge, "key bigint, spans array<struct<from: bigint, to: bigint>>")
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200) -> DataFrame:
+def on_whole_characters(spans: Column, content: Column) -> Column:
+    """Byte ranges of UTF-8 text without the characters that lie in them only in part."""
+
+    def inner(at: Column, step: int) -> Column:
+        """``at``, moved on while the byte there is not a character's first."""
+        found = at + 3 * step
+        for n in (2, 1, 0):
+            byte = F.substring(content, (at + n * step).cast("int") + 1, 1)
+            found = F.when(~byte.between(F.unhex(F.lit("80")), F.unhex(F.lit("BF"))), at + n * step).otherwise(found)
+        return found
+
+    return F.transform(spans, lambda s: F.struct(inner(s["from"], 1).alias("from"), inner(s["to"], -1).alias("to")))
+
+
+def remove_repeats(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200, whole_characters: bool = False
+) -> DataFrame:
     """Every row of ``docs``' id and text with the bytes to remove and what is left.
 
     Returns the id, ``n_bytes``, ``spans`` (maximal removed byte ranges, empty where there are
@@ -285,13 +301,16 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     also starts elsewhere in ``docs``, judged on the whole input; so every copy of a repeated
     passage goes. A null text is empty. A repeated row is a document of its own, so copies of
     ``length`` bytes or more lose everything. Documents are told apart by a 64-bit hash of id
-    and text. No rows give no rows.
+    and text. No rows give no rows. With ``whole_characters``, a character of which a passage
+    covers only some bytes stays, so that what is left is text.
     """
     content = F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary")
     base = docs.select(F.col(id_col), content.alias("bytes")).select(
         F.xxhash64(id_col, "bytes").alias("key"), F.col(id_col).alias("id"), "bytes"
     )
     spans = F.coalesce("spans", F.expr("array()").cast("array<struct<from: bigint, to: bigint>>"))
+    if whole_characters:
+        spans = on_whole_characters(spans, F.col("bytes"))
     size = F.length("bytes").cast("bigint")
     stops = F.array_append(F.transform("spans", lambda s: s["from"]), size)
     starts = F.array_prepend(F.transform("spans", lambda s: s["to"]), F.lit(0).cast("bigint"))
