@@ -50,9 +50,8 @@ def without_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFr
     """Cuts passages of 200 bytes or more that also occur elsewhere; emptied documents go."""
     # The other columns go along as part of the id, which saves joining the texts back.
     rest = F.struct(*[c for c in docs.columns if c not in ("text", "n_chars")]).alias("row")
-    kept = suffix_dedup.remove_repeats(docs.select(rest, "text"), "row").where("length(kept) > 0 or n_bytes = 0")
-    text = F.expr("make_valid_utf8(cast(kept as string))")
-    cut = kept.select("row.*", text.alias("text"))
+    kept = suffix_dedup.remove_repeats(docs.select(rest, "text"), "row", whole_characters=True).where("length(kept) > 0 or n_bytes = 0")
+    cut = kept.select("row.*", F.col("kept").cast("string").alias("text"))
     return cut.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 
