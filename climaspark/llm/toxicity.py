@@ -50,7 +50,7 @@ def features(word: str, bits: int) -> list[int]:
 
 
 def learn(
-    texts: list[str | None], labels: list[int], bits: int = 20, rounds: int = 8,
+    texts: list[str | None], labels: list[int], bits: int = 20, rounds: int = 5,
     rate: float = 0.5, l1: float = 0.3, start: float = -6.0,
 ) -> np.ndarray:
     """A weight for each hashed feature, and the weight that every sentence has at the end.
@@ -90,7 +90,7 @@ def learn(
     return np.append(weights(slice(None)), bias).astype(np.float32)
 
 
-def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", max_rows: int = 10_000, bits: int = 20) -> np.ndarray:
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", max_rows: int = 6_000, bits: int = 20) -> np.ndarray:
     """Learns from the texts of ``docs`` whose ``label`` in ``labels`` is 1 for toxic, else 0.
 
     One task learns, from the at most ``max_rows`` labelled texts of smallest hash; repeated texts
