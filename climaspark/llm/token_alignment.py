@@ -31,9 +31,10 @@ from climaspark.llm.perfect_hash import PerfectHash
 
 #: How byte-level tokenizers cut a text before they merge bytes.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Neither tokenizer joins a character to a space or line end after it. So text is cut before each
-#: of these that follows anything but white space, and equal parts, mostly words, are aligned once.
-PARTS = re.compile(r".(?:[^ \n]+|(?<=\s)[ \n])*", re.DOTALL)
+#: Neither tokenizer joins a letter to another sort of character after it, nor any character to a
+#: space or line end after it. So text is cut behind Latin words, and before each space or line end that
+#: does not follow white space. Equal parts, mostly words, are aligned once.
+PARTS = re.compile(r"[ \n]?[A-Za-zÀ-ÖØ-öø-ɏ]+(?!\w)|.(?:[^ \n]+|(?<=\s)[ \n])*", re.DOTALL)
 CUT = re.compile(r"(?<=\S)[ \n]")
 CHARACTERS_AT_ONCE, KNOWN_PARTS, LONGEST = 1 << 19, 500_000, 64
 #: A pair's key is its first id times this, plus its second id.
@@ -95,16 +96,17 @@ class Aligner:
         self.space = self.second.piece_to_id("▁")
 
     def align(self, parts: list[str]) -> Alignment:
-        """Parts start with a space, or with a line end that follows other text."""
+        """Parts start with a space, or follow other text."""
         first = [self.first.encode_ordinary(p) for p in parts]
-        # The second tokenizer puts a space of its own before any text but an empty one.
-        second = self.second.encode([p.removeprefix(" ") for p in parts], num_threads=1)
+        # The second tokenizer puts a space of its own before any text but an empty one. Where there is
+        # none, a line end parts it from the text, and both go.
+        second = self.second.encode([p[1:] if p[0] == " " else "\n" + p for p in parts], num_threads=1)
         contents, spelled = [p.encode("utf-8", "surrogatepass") for p in parts], []
         for i, (part, content) in enumerate(zip(parts, contents)):
             if part == " ":
                 second[i] = [self.space]
             elif part[0] != " ":
-                del second[i][0]
+                del second[i][:2]
             spelled.append(b"".join([self.second_bytes[n] for n in second[i]]) == content)
             if not spelled[i]:
                 first[i], second[i], contents[i] = [], [], b""
