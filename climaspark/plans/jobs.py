@@ -474,6 +474,16 @@ def station_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.station_outages(*(read_table(spark, tables_dir, name) for name in names))
 
 
+def usual_daily_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The usual range of temperatures of each station on each day of the year, 1960-2014."""
+    return series.usual_daily_temperature(_temperature(spark, tables_dir, reports.MEAN_YEARS))
+
+
+def copied_station_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months in which two stations delivered largely the same readings."""
+    return series.copied_station_series(read_table(spark, tables_dir, "temperature_obs"))
+
+
 # --- Report batches -----------------------------------------------------------------------
 
 
