@@ -29,6 +29,7 @@ from climaspark.sources.sinks import new_output_dir, write_table
 from climaspark.sources.tables import read_table, table_path
 from climaspark.streaming import aggregates as stream_aggregates
 from climaspark.streaming import ingest as stream_ingest
+from climaspark.streaming import outages as stream_outages
 
 
 def _temperature(spark: SparkSession, tables_dir: str, years=None) -> DataFrame:
@@ -565,3 +566,9 @@ def stream_region_monthly_precipitation(spark: SparkSession, tables_dir: str, ru
     return stream_aggregates.stream_region_monthly_precipitation(
         spark, _landing(tables_dir, "precipitation_obs"), _county(spark, tables_dir), *dirs
     )
+
+
+def live_station_outages(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Raises alarms for silent stations as readings arrive; returns the current silences."""
+    dirs = _stream_dirs(spark, "live_station_outages", run_dir)
+    return stream_outages.live_station_outages(spark, _landing(tables_dir, "temperature_obs"), *dirs)

@@ -76,7 +76,8 @@ def start_reading_lines_ingest(
 
 
 def _classified(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir)
+    schema = classify_lines(spark.createDataFrame([], READING_LINES)).schema
+    return spark.read.schema(schema).parquet(table_dir)
 
 
 def stream_reading_lines_ingest(
