@@ -15,7 +15,9 @@ from climaspark.plans import batches
 from climaspark.plans import data_quality as quality
 from climaspark.plans import forecast
 from climaspark.plans import late_readings as late
+from climaspark.plans import station_climate as climate
 from climaspark.plans import station_series as series
+from climaspark.plans import temperature_model
 from climaspark.plans.reading_history import ReadingHistory
 from climaspark.sources import late_lines
 from climaspark.sources.readings import (
@@ -485,6 +487,39 @@ def copied_station_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.copied_station_series(read_table(spark, tables_dir, "temperature_obs"))
 
 
+# --- Climate between stations -------------------------------------------------------------
+
+
+def station_mean_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest lasting shift of each station against its neighbours, such as after a move."""
+    return climate.station_mean_shifts(_temperature(spark, tables_dir), read_table(spark, tables_dir, "station_registry"))
+
+
+def rain_return_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily precipitation that each station reaches once in 10, 50 and 100 years."""
+    return climate.rain_return_levels(_precipitation(spark, tables_dir))
+
+
+def storm_footprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Storms as connected areas of heavy rain, with their dates, reach and rain."""
+    return climate.storm_footprints(_precipitation(spark, tables_dir), read_table(spark, tables_dir, "station_registry"))
+
+
+def temperature_map_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Map tiles of the usual temperature in each calendar month, 1960-2014."""
+    readings = _temperature(spark, tables_dir, reports.MEAN_YEARS)
+    return climate.temperature_map_tiles(readings, read_table(spark, tables_dir, "station_registry"))
+
+
+def train_temperature_model(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """A saved temperature model, proven on the readings from the forecast date on.
+
+    ``run_dir`` (by default a new folder) gets the model and its forecasts for the requests.
+    """
+    tables = (read_table(spark, tables_dir, name) for name in ("temperature_obs", "station_registry", "forecast_requests"))
+    return temperature_model.train_and_prove(*tables, forecast.DEFAULT_DATE, run_dir or new_output_dir(spark, "temperature_model"))
+
+
 # --- Report batches -----------------------------------------------------------------------
 
 
