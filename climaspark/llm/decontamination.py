@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from climaspark.operators.joins import bounded_broadcast
+from climaspark.operators.joins import BROADCAST_MAX_ROWS, row_count_at_most
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Everything in ASCII but digits and letters; characters beyond ASCII belong to words.
@@ -71,6 +71,7 @@ def find_contamination(
     item_text_col: str = "text",
     window_words: int = 10,
     shingle_words: int = 3,
+    broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """For every row of ``docs``, the words and benchmark items that it shares.
 
@@ -79,6 +80,8 @@ def find_contamination(
     of items with occurring windows). Null and empty texts have no words and no hits. Repeated
     rows each get their result; documents are told apart by a 64-bit hash of id and text. Items
     with a null id count for hits but are not named. An empty benchmark hits nothing.
+    Up to ``broadcast_rows`` benchmark shingles are sent to the documents. More are joined with
+    the documents' shingles, and only documents with a match then send their words, once each.
     """
     named = docs.select(F.xxhash64(id_col, text_col).alias("key"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     keyed = named.select("key", words(lower_ascii(F.col("text"))).alias("words"))
@@ -90,8 +93,12 @@ def find_contamination(
     parts = windows.withColumn("offset", F.explode(F.sequence(F.lit(0), F.size("window") - size)))
     hashed = F.coalesce(*[F.when(size == n, _shingle(F.col("window"), F.col("offset"), n)) for n in sizes])
     parts = parts.withColumn("shingle", hashed)
-    known = bounded_broadcast(parts.select("shingle").distinct())
-    frequency = _document_shingles(keyed, sizes).select("shingle").join(known, "shingle").groupBy("shingle").count()
+    known = parts.select("shingle").distinct()
+    in_docs = _document_shingles(keyed, sizes).select("shingle")
+    if row_count_at_most(known, broadcast_rows):
+        frequency = in_docs.join(F.broadcast(known), "shingle").groupBy("shingle").count()
+    else:  # counted first, so that a shingle most documents have makes no large group
+        frequency = in_docs.groupBy("shingle").count().join(known, "shingle")
 
     # A window no shingle of which is in the documents can't occur: the inner join drops it
     # unless all its shingles are known, and the rarest of them stands for it.
@@ -107,7 +114,11 @@ def find_contamination(
     )
     # Places where nothing is found stay in: a filter here would move into the join, and make it
     # copy the document's words for each of its shingles.
-    met = _document_shingles(keyed, sizes).join(bounded_broadcast(prefixes), "shingle")
+    shingles = _document_shingles(keyed, sizes)
+    if row_count_at_most(prefixes, broadcast_rows):
+        met = shingles.join(F.broadcast(prefixes), "shingle")
+    else:
+        met = shingles.select("key", "at", "shingle").join(prefixes, "shingle").join(keyed.dropDuplicates(["key"]), "key")
     found = met.select(
         "key",
         F.filter(

@@ -3,7 +3,11 @@
 A vantage point splits fingerprints into those near it and those far from it. By the
 triangle inequality, two fingerprints within ``max_bits`` of each other have distances to
 it that differ by at most ``max_bits``, so a search need only cross the split where the
-searching fingerprint lies that close to the boundary. The upper tree, built from a bounded
+searching fingerprint lies that close to the boundary.
+
+Distances between 64-bit fingerprints hardly vary, so most lie close to some boundary. But two
+fingerprints within ``max_bits`` are within half as many bits in one of their halves. So there is a
+tree for each half, whose boundaries only half as wide a band crosses. The upper part of each tree, built from a bounded
 sample, deals all distinct fingerprints to shards; fingerprints near a boundary also visit
 the shards beyond it. Every shard continues the tree over its own members down to small
 leaves, where bits are compared directly. The pairs found are complete.
@@ -27,6 +31,9 @@ SEED = 42
 SHINGLES_AT_ONCE = 1 << 16
 LEAF = 256
 VISITORS_AT_ONCE = 1 << 14
+#: The bits that a tree measures distances by.
+ALL = np.uint64(2**64 - 1)
+HALVES = np.uint64(2**32 - 1), np.uint64(2**64 - 2**32)
 
 
 def fingerprint(text: str | None, shingle_words: int = 3) -> int:
@@ -62,6 +69,17 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     )
 
 
+def distances(points: np.ndarray, point: np.uint64, part: np.uint64 = ALL) -> np.ndarray:
+    """In how many bits of ``part`` each of ``points`` differs from ``point``."""
+    return np.bitwise_count((points ^ point) & part).astype(np.int16)
+
+
+def slack(max_bits: int, part: np.uint64) -> int:
+    """How many bits of ``part`` two fingerprints within ``max_bits`` may differ in, if no other
+    part of its size has fewer."""
+    return max_bits * int(np.bitwise_count(part)) // 64
+
+
 @dataclass
 class Node:
     """A vantage point, the distance up to which fingerprints lie inside, and both sides."""
@@ -72,13 +90,13 @@ class Node:
     outside: Node | int
 
 
-def split(points: np.ndarray) -> tuple[np.uint64, int, np.ndarray] | None:
+def split(points: np.ndarray, part: np.uint64 = ALL) -> tuple[np.uint64, int, np.ndarray] | None:
     """A vantage point, the radius that halves ``points`` best, and which lie inside; none
     where no radius separates them. Among three points it takes the one with the widest
     spread of distances."""
     tries = []
     for point in points[[0, len(points) // 2, -1]]:
-        distance = np.bitwise_count(points ^ point)
+        distance = distances(points, point, part)
         radius = int(np.median(distance))
         inside = distance <= radius
         if inside.all():
@@ -89,12 +107,12 @@ def split(points: np.ndarray) -> tuple[np.uint64, int, np.ndarray] | None:
     return best[3:] if best[0] else None
 
 
-def build_tree(sample: np.ndarray, depth: int) -> Node | int:
+def build_tree(sample: np.ndarray, depth: int, part: np.uint64 = ALL) -> Node | int:
     """A tree over ``sample`` of at most ``depth`` levels, whose leaves are shard numbers."""
     leaves = iter(range(1 << 31))
 
     def grow(points: np.ndarray, depth: int) -> Node | int:
-        found = split(points) if depth and len(points) > 1 else None
+        found = split(points, part) if depth and len(points) > 1 else None
         if not found:
             return next(leaves)
         point, radius, inside = found
@@ -103,8 +121,11 @@ def build_tree(sample: np.ndarray, depth: int) -> Node | int:
     return grow(sample, depth)
 
 
-def route(tree: Node | int, prints: np.ndarray, max_bits: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def route(
+    tree: Node | int, prints: np.ndarray, max_bits: int, part: np.uint64 = ALL
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Each shard with the positions in ``prints`` that reach it, and which of them live there."""
+    band = slack(max_bits, part)
     todo = [(tree, np.arange(len(prints)), np.ones(len(prints), bool))]
     while todo:
         node, at, home = todo.pop()
@@ -113,28 +134,35 @@ def route(tree: Node | int, prints: np.ndarray, max_bits: int) -> Iterator[tuple
         if isinstance(node, int):
             yield node, at, home
             continue
-        distance = np.bitwise_count(prints[at] ^ node.point).astype(np.int16)
+        distance = distances(prints[at], node.point, part)
         inside = distance <= node.radius
         # Pairs across the boundary meet inside: residents of the outside visit it, never
         # the other way round. Visitors search both sides.
-        reach_in = distance <= node.radius + max_bits
-        reach_out = np.where(home, ~inside, distance > node.radius - max_bits)
+        reach_in = distance <= node.radius + band
+        reach_out = np.where(home, ~inside, distance > node.radius - band)
         todo.append((node.inside, at[reach_in], (home & inside)[reach_in]))
         todo.append((node.outside, at[reach_out], home[reach_out]))
 
 
-def links(members: np.ndarray, visitors: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All pairs of members, and of visitors and members, within ``max_bits``, in blocks."""
-    todo = [(members, visitors)]
+def links(
+    members: np.ndarray, visitors: np.ndarray, max_bits: int, part: np.uint64 = ALL
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of members, and of visitors and members, within ``max_bits``, in blocks. It finds all
+    that are close in ``part``."""
+    todo = [(members, visitors, part)]
     while todo:
-        own, others = todo.pop()
-        found = split(own) if len(own) > LEAF else None
+        own, others, by = todo.pop()
+        found = split(own, by) if len(own) > LEAF else None
+        if len(own) > LEAF and not found and by != ALL:  # they share this part, not the rest
+            todo.append((own, others, ALL))
+            continue
         if found:
             point, radius, inside = found
-            distance = np.bitwise_count(others ^ point).astype(np.int16)
-            crossing = own[~inside][np.bitwise_count(own[~inside] ^ point) <= radius + max_bits]
-            todo.append((own[inside], np.concatenate([others[distance <= radius + max_bits], crossing])))
-            todo.append((own[~inside], others[distance > radius - max_bits]))
+            band = slack(max_bits, by)
+            distance = distances(others, point, by)
+            crossing = own[~inside][distances(own[~inside], point, by) <= radius + band]
+            todo.append((own[inside], np.concatenate([others[distance <= radius + band], crossing]), by))
+            todo.append((own[~inside], others[distance > radius - band], by))
             continue
         for column in range(0, len(own), LEAF):
             block = own[column : column + LEAF]
@@ -152,31 +180,32 @@ def linked_fingerprints(
 ) -> DataFrame:
     """Links ``a, b`` that join all fingerprints within ``max_bits`` into the right groups.
 
-    ``prints`` holds distinct ``fingerprint`` values. The upper tree is as deep as needed for
-    shards of ``shard_members``, and is fitted on the ``sample_rows`` fingerprints of smallest
+    ``prints`` holds distinct ``fingerprint`` values. The upper trees are as deep as needed for
+    shards of ``shard_members``, and are fitted on the ``sample_rows`` fingerprints of smallest
     hash; every fingerprint is dealt out and searched. A shard returns one link for each
     fingerprint that it joins to others, not all pairs of a group.
     """
     total = prints.count()
     sample = prints.orderBy(F.xxhash64("fingerprint"), "fingerprint").limit(sample_rows).toPandas()["fingerprint"]
     depth = max(0, int(np.ceil(np.log2(max(1, total) / shard_members))))
-    tree = build_tree(sample.to_numpy(np.int64).view(np.uint64), depth)
+    trees = [build_tree(sample.to_numpy(np.int64).view(np.uint64), depth, half) for half in HALVES]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            for shard, at, home in route(tree, own.view(np.uint64), max_bits):
-                yield pa.record_batch(
-                    [pa.array(np.full(len(at), shard, np.int32)), pa.array(home), pa.array(own[at])],
-                    ["shard", "member", "fingerprint"],
-                )
+            for i, tree in enumerate(trees):
+                for shard, at, home in route(tree, own.view(np.uint64), max_bits, HALVES[i]):
+                    yield pa.record_batch(
+                        [pa.array(np.full(len(at), 2 * shard + i, np.int32)), pa.array(home), pa.array(own[at])],
+                        ["shard", "member", "fingerprint"],
+                    )
 
     def search(table: pa.Table) -> pa.Table:
-        member = table["member"].to_numpy()
+        member, half = table["member"].to_numpy(), HALVES[table["shard"][0].as_py() % 2]
         values = table["fingerprint"].to_numpy().view(np.uint64)
         names = np.unique(values)
         label = np.arange(len(names))
-        for left, right in links(values[member], values[~member], max_bits):
+        for left, right in links(values[member], values[~member], max_bits, half):
             left, right = label[np.searchsorted(names, left)], label[np.searchsorted(names, right)]
             label = local_labels(left, right, len(names))[label]
         joined = np.flatnonzero(label != np.arange(len(names)))

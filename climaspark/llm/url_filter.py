@@ -14,6 +14,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from climaspark.operators.components import checkpointed
+from climaspark.operators.joins import bounded_broadcast
+
 #: Tasks that learn from the bounded sample.
 SAMPLE_TASKS = 4
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -105,11 +108,13 @@ def judge(
     if overall[1] == overall[2]:
         only = "block" if overall[1] == 1 else "allow"
         return pages.withColumns(named | {"verdict": F.coalesce(verdict, F.lit(only)), "block_probability": F.lit(overall[0])})
-    shares = (
+    shares = checkpointed(
         labelled.withColumn("host", host_of(F.col("url")))
         .groupBy(suffix.alias("_suffix"))
         .agg(((F.sum("label") + 10 * F.lit(overall[0])) / (F.count("*") + 10)).alias("_suffix_share"))
     )
+    # There are about as many suffixes as top-level domains, and a few hold most URLs.
+    shares = bounded_broadcast(shares)
 
     def described(df: DataFrame, url: Column) -> DataFrame:
         df = df.withColumn("_suffix", F.substring_index(host_of(url), ".", -1)).join(shares, "_suffix", "left")
