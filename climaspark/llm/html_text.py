@@ -1,8 +1,9 @@
 """The main text of web pages, by the distribution of text over their lines.
 
 Markup is stripped and each block of text becomes a line; tags alone make none, however deeply
-they are nested. A menu, a form or the like is one line without text of its own. Where lengths are summed over a sliding window of lines, the
-main text stands out: the sums surge where it begins and dive to nothing where it ends.
+they are nested. Where an element names itself the article, its lines are the main text. On other
+pages the text outside of links is summed over a sliding window of lines: the sums dive to nothing
+in menus and lists of links, even if nothing in the markup names them.
 """
 
 from __future__ import annotations
@@ -42,6 +43,8 @@ BLOCKS = {
     "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "hr", "html", "li", "main", "ol", "p", "pre", "section",
     "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
 } | ASIDE
+#: What stands between the links of a menu.
+BETWEEN_LINKS = " \xa0\t\r\n\f|/,;>·•»-"
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 MAIN = {"article", "main"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
@@ -50,6 +53,7 @@ SIBLINGS = [
     ({"li"}, {"ul", "ol", "menu"}), ({"td", "th"}, {"tr", "table"}), ({"tr"}, {"table"}), ({"dt", "dd"}, {"dl"}), ({"option"}, {"select"}),
 ]
 ENDED_BY = {name: rule for rule in SIBLINGS for name in rule[0]}
+#: So many lines in a row with nothing but links are no part of the text around them.
 WINDOW = 3
 
 
@@ -88,13 +92,16 @@ def holding_article(lines: list[str], around: list[int], asides: list[tuple[int,
     return spared
 
 
-def lines_of(page: str) -> tuple[list[str], list[bool], list[bool]]:
+def lines_of(page: str) -> tuple[list[str], list[bool], list[bool], list[int]]:
     """A page's blocks in order: their text, whether they are main text by their surroundings,
-    and whether they lie in an element that names itself the article."""
+    whether they lie in an element that names itself the article, and the length of their text
+    outside of links. A heading counts in full, as it often links to its own page."""
     lines: list[str] = []
     around: list[int] = []
     inside: list[bool] = []
     parts: list[str] = []
+    own: list[int] = []
+    unlinked = 0  # characters of the current line
     asides: list[tuple[int, bool]] = [(0, False)]
     mains: list[list] = []
     open_tags: list[tuple[str, int, int]] = []  # name, and the aside and main element around it
@@ -103,13 +110,16 @@ def lines_of(page: str) -> tuple[list[str], list[bool], list[bool]]:
     at = 0
 
     def end_line() -> None:
+        nonlocal unlinked
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
+        length, unlinked = unlinked, 0
         if not text:
             return
         lines.append(text)
         around.append(aside)
         inside.append(main >= 0)
+        own.append(length)
         if main >= 0 and mains[main][1] == aside:
             mains[main][3] += len(text)
 
@@ -129,6 +139,8 @@ def lines_of(page: str) -> tuple[list[str], list[bool], list[bool]]:
     while at < len(page):
         tag = TAG.search(page, at)
         parts.append(page[at : tag.start() if tag else len(page)])
+        if not counts["a"] or any(counts[h] for h in HEADINGS):
+            unlinked += len(html.unescape(parts[-1]).strip(BETWEEN_LINKS))
         if not tag:
             break
         at = tag.end()
@@ -170,26 +182,19 @@ def lines_of(page: str) -> tuple[list[str], list[bool], list[bool]]:
     outermost: list[int] = []
     for number, (parent, _) in enumerate(asides):
         outermost.append(0 if number in spared else outermost[parent] or number)
-    apart = [outermost[a] for a in around]
-    # However many lines an aside has, it parts the text around it like one.
-    kept = [i for i, a in enumerate(apart) if not a or not i or a != apart[i - 1]]
-    return [lines[i] for i in kept], [not apart[i] for i in kept], [inside[i] for i in kept]
+    return lines, [not outermost[a] for a in around], inside, own
 
 
 def main_text(page: str | None) -> str:
     """The text of a page's article, one line per block; empty for null or a page without text."""
-    lines, plain, inside = lines_of(page or "")
-    if not lines:
-        return ""
-    use = np.array(plain)
-    if (use & np.array(inside)).any():
-        use &= np.array(inside)
-    lengths = np.array([len(line) for line in lines]) * use
-    sums = np.convolve(lengths, np.ones(WINDOW, int))  # of each line and those before it in the window
-    filled = np.concatenate([[False], sums > 0, [False]])
-    surges, dives = np.flatnonzero(filled[1:] & ~filled[:-1]), np.flatnonzero(~filled[1:] & filled[:-1])
-    kept = [i for a, b in zip(surges, dives) for i in range(a, min(b, len(lines)))]
-    return "\n".join(lines[i] for i in kept if lengths[i])
+    found = [line for line in zip(*lines_of(page or "")) if line[1]]
+    article = [text for text, _, inside, _ in found if inside]
+    if article or len(found) < WINDOW:
+        return "\n".join(article or [text for text, *_ in found])
+    sums = np.convolve([own for *_, own in found], np.ones(WINDOW, int), "valid")
+    # A line is no main text if any window that it lies in is empty.
+    empty = np.convolve(sums == 0, np.ones(WINDOW, int))
+    return "\n".join(text for (text, *_), n in zip(found, empty) if not n)
 
 
 def extract(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:

@@ -55,3 +55,12 @@ def test_many_unclosed_tags_take_no_time():
     assert html_text.main_text("<ul>" + "<li>x<b>y" * 20_000).count("xy") == 20_000
     assert html_text.main_text("<b>x" * 40_000) == "x" * 40_000
     assert time.process_time() - start < 10
+
+
+def test_unnamed_menus_have_no_text_of_their_own():
+    # Pages made up for the test.
+    links = "".join(f"<li><a href=/{n}>Page {n}</a> |" for n in range(4))
+    text = "<h1><a href=/>Title</a></h1><p>Some text.<p><a href=/more>A link of the text</a><p>Last words."
+    expected = "Title\nSome text.\nA link of the text\nLast words."
+    assert html_text.main_text(f"<ul>{links}</ul><div>{text}</div><ul>{links}</ul>") == expected
+    assert html_text.main_text(f"<article>{text}<ul><li><a>a</a><li><a>b</a><li><a>c</a></ul></article>") == expected + "\na\nb\nc"
