@@ -17,6 +17,7 @@ from climaspark.functions.exact import exact_mean
 from climaspark.functions.validity import is_valid_date, is_valid_time, valid_date, valid_time, valid_timestamp_ntz
 from climaspark.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast, exclude_stations
 from climaspark.operators.ordering import union_all
+from climaspark.operators.repeats import counted_rows
 
 
 class DuplicateStationError(ValueError):
@@ -26,10 +27,9 @@ class DuplicateStationError(ValueError):
 def dedupe_readings(raw: DataFrame) -> DataFrame:
     """One row per distinct row; corrections (rows differing in any column) are all kept.
 
-    Planned as a hash aggregate on all columns with a map-side partial step, so repeats
-    collapse before the shuffle.
+    However large the table, a task holds a bounded number of rows.
     """
-    return raw.dropDuplicates()
+    return counted_rows(raw, raw.count()).select(*raw.columns)
 
 
 def conflicting_readings(raw: DataFrame, value: str = "temperature") -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from climaspark.operators import repeats
+from climaspark.plans import data_quality as quality
 from climaspark.plans import station_series as series
 from tests.plans import plan_text
 
@@ -14,3 +16,17 @@ def test_copied_series_are_found_without_any_broadcast(spark, tmp_path):
     copies = series.copied_station_series(spark.read.parquet(f"{tmp_path}/t"))
     assert "Broadcast" not in plan_text(copies)
     assert [tuple(r) for r in copies.collect()] == [(1, 2, 2000, 1, 28, 28)]
+
+
+def test_repeated_rows_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "ROWS_PER_TASK", 10)
+    rows = [(1, None, "06:00:00", 0.0, "G"), (1, None, "06:00:00", -0.0, "G"), (None,) * 5, *[(2, "x", None, 1.5, " G")] * 70]
+    rows += [(3, "x", None, float(n), "G") for n in range(30)]
+    df = spark.createDataFrame(rows, READINGS)
+    counted = repeats.counted_rows(df, len(rows))
+    plan = plan_text(counted, "simple")
+    # Rows are dealt out to 11 tasks before any are held in memory, and nothing deals them out otherwise.
+    assert plan.count("Exchange") == plan.count(", 11), REPARTITION_BY_NUM") == 2
+    assert "Aggregate" not in plan.rsplit("Exchange", 1)[1]
+    assert sorted(r["_n"] for r in counted.collect()) == [1] * 31 + [2, 70]
+    assert quality.dedupe_readings(df).count() == 33
