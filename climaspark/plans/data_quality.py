@@ -65,9 +65,7 @@ def validation_summary(raw: DataFrame, table_name: str, value: str) -> DataFrame
     multiplicity; the per-station counts then sum over those groups. Every flag depends
     only on the row, so it is constant inside a group.
     """
-    cols = raw.columns
-    distinct_rows = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    flagged = distinct_rows.select(
+    flagged = counted_rows(raw, raw.count()).select(
         "station_id",
         "_n",
         F.when(~is_valid_date("obs_date"), F.col("_n")).otherwise(0).alias("_bad_date"),
