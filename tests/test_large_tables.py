@@ -30,3 +30,11 @@ def test_repeated_rows_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
     assert "Aggregate" not in plan.rsplit("Exchange", 1)[1]
     assert sorted(r["_n"] for r in counted.collect()) == [1] * 31 + [2, 70]
     assert quality.dedupe_readings(df).count() == 33
+
+
+def test_temperatures_at_rain_are_dealt_out_before_they_are_held(spark):
+    temperatures = spark.createDataFrame([(1, "2000-01-01", "06:00:00", 2.0, "G"), (1, "2000-01-01", "06:00:00", 4.0, "G")], READINGS)
+    rain = spark.createDataFrame([(1, "2000-01-02", "06:00:00", 1.0, "G")], READINGS.replace("temperature", "precipitation"))
+    found = series.temperature_at_rain(temperatures, rain)
+    assert [tuple(r)[3:] for r in found.collect()] == [(1.0, 3.0, 24.0)]
+    assert "REPARTITION_BY_NUM" in plan_text(found, "simple")
