@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from climaspark.operators.joins import restrict_to_stations
+from climaspark.operators.repeats import tasks_for
 from climaspark.plans.late_readings import READING_COLUMNS, READING_KEY, parse_reading_lines
 from climaspark.sources.readings import parse_temperature
-from climaspark.sources.sinks import write_table
+from climaspark.sources.sinks import shared_dir, write_table
 
 READING = "station_id bigint, obs_date date, obs_time string, temperature double, quality string"
 #: Delivered readings have no line; any late line replaces them.
@@ -47,7 +48,8 @@ class ReadingHistory:
         repeats once. Fails if the folder has a store."""
         store = cls(temperature_raw.sparkSession, path)
         delivered = parse_temperature(temperature_raw).where("obs_date is not null and obs_time is not null and temperature is not null")
-        readings = restrict_to_stations(delivered, stations).select(*READING_COLUMNS).distinct()
+        known = restrict_to_stations(delivered, stations).select(*READING_COLUMNS)
+        readings = known.repartition(tasks_for(temperature_raw.count()), *READING_KEY).distinct()
         part = store._write_part(
             readings=readings.withColumns({"line_id": F.lit(DELIVERED), "first_version": F.lit(0), "last_version": F.lit(None)}),
             files=store.spark.createDataFrame([(None, 0)], SCHEMAS["files"]),
@@ -122,6 +124,9 @@ class ReadingHistory:
         counted = came.unionByName(held, allowMissingColumns=True).withColumn("before", before).where("before is null or line_id > before")
         last = (F.lead("version").over(order) - 1).alias("last_version")
         steps = counted.select(*READING_KEY, "value.*", "line_id", F.col("version").alias("first_version"), last)
+        # Both tables come from these few rows, which take a pass over the whole store to find.
+        shared_dir(self.spark)
+        steps = steps.checkpoint()
         self._write_part(
             part,
             readings=steps.where(F.col("first_version") > newest),
@@ -163,4 +168,5 @@ class ReadingHistory:
         except AnalysisException as missing:
             if missing.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return self.spark.createDataFrame([], SCHEMAS[name])
+            # Spark sees that this is empty, and leaves out joins with it.
+            return self.spark.createDataFrame([], SCHEMAS[name]).limit(0)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from climaspark.operators import repeats
 from climaspark.plans import data_quality as quality
 from climaspark.plans import station_series as series
+from climaspark.plans.reading_history import ReadingHistory
 from tests.plans import plan_text
 
 READINGS = "station_id bigint, obs_date string, obs_time string, temperature double, quality string"
@@ -38,3 +39,11 @@ def test_temperatures_at_rain_are_dealt_out_before_they_are_held(spark):
     found = series.temperature_at_rain(temperatures, rain)
     assert [tuple(r)[3:] for r in found.collect()] == [(1.0, 3.0, 24.0)]
     assert "REPARTITION_BY_NUM" in plan_text(found, "simple")
+
+
+def test_a_compacted_store_is_read_without_joins(spark, tmp_path):
+    stations = spark.createDataFrame([(1,)], "station_id bigint")
+    store = ReadingHistory.create(f"{tmp_path}/store", spark.createDataFrame([(1, "2000-01-01", "06:00:00", 2.0, "G")], READINGS), stations)
+    store.compact()
+    assert "Join" not in plan_text(store.history(), "simple")
+    assert store.history().count() == 1
