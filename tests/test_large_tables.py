@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 from climaspark.operators import repeats
 from climaspark.plans import data_quality as quality
 from climaspark.plans import station_series as series
+from climaspark.plans.backtest import forecast_backtest
 from climaspark.plans.reading_history import ReadingHistory
 from tests.plans import plan_text
 
@@ -47,3 +50,13 @@ def test_a_compacted_store_is_read_without_joins(spark, tmp_path):
     store.compact()
     assert "Join" not in plan_text(store.history(), "simple")
     assert store.history().count() == 1
+
+
+def test_backtest_sums_over_times_where_they_are(spark):
+    readings = spark.createDataFrame([(1, f"2000-01-{day:02d}", "06:00:00", float(day), "G") for day in range(1, 9)], READINGS)
+    stations = spark.createDataFrame([(1, 60.0, 15.0)], "station_id bigint, latitude double, longitude double")
+    requests = spark.createDataFrame([("2000-01-08",)], "target_date string")
+    errors = forecast_backtest(readings, stations, requests)
+    # Only the held-out places and the final sums are dealt out by day, time and station.
+    assert len(re.findall(r"Exchange hashpartitioning\(day#\d+, at#\d+, station_id#\d+L, \d+\)", plan_text(errors, "simple"))) <= 1
+    assert errors.count() == 27
