@@ -6,6 +6,7 @@ import re
 
 from climaspark.operators import repeats
 from climaspark.plans import data_quality as quality
+from climaspark.plans import forecast
 from climaspark.plans import station_series as series
 from climaspark.plans.backtest import forecast_backtest
 from climaspark.plans.reading_history import ReadingHistory
@@ -60,3 +61,22 @@ def test_backtest_sums_over_times_where_they_are(spark):
     # Only the held-out places and the final sums are dealt out by day, time and station.
     assert len(re.findall(r"Exchange hashpartitioning\(day#\d+, at#\d+, station_id#\d+L, \d+\)", plan_text(errors, "simple"))) <= 1
     assert errors.count() == 27
+
+
+def test_times_of_readings_are_parsed_before_they_are_paired(spark):
+    readings = spark.createDataFrame([(1, "2000-01-01", "06:30:00", 2.0, "G"), (1, "2000-01-03", "06:30:00", 4.0, "G")], READINGS)
+    stations = spark.createDataFrame([(1, 60.0, 15.0)], "station_id bigint, latitude double, longitude double")
+    request = "request_id bigint, latitude double, longitude double, target_date string, target_time string"
+    requests = spark.createDataFrame([(n, 60.0, 15.0, "2000-01-02", "06:30:00") for n in (1, 2)], request)
+    history = forecast.forecast_history(readings, stations)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the code is shown only without it
+    try:
+        for pairs in (forecast.kernel_weights(history, requests), forecast.kernel_forecasts(history, requests)):
+            code = plan_text(pairs, "codegen")
+            assert code.count("for (int bnlj_") == 1
+            assert "substringSQL" not in code.split("for (int bnlj_")[1].split("== Subtree")[0]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    weights = forecast.kernel_weights(history, requests).collect()
+    assert sorted((r["request_id"], r["temperature"], r["w_distance"], r["w_time"]) for r in weights) == [(1, 2.0, 1.0, 1.0), (2, 2.0, 1.0, 1.0)]
